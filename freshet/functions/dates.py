@@ -30,7 +30,7 @@ _ZONE = r"(?:z|utc|gmt|[+-]\d{2}:?\d{2})"
 # ISO date, optionally followed by a time and a zone.
 ISO_RE = r"(?i)^(\d{4})-(\d{2})-(\d{2})(?:(?:t|\s+)" + _TIME + r"\s*" + _ZONE + r"?)?$"
 # 'Month D, YYYY' and 'Mon D YYYY'.
-MDY_WORD_RE = r"(?i)^" + MON + r"\.?\s+(\d{1,2}),?\s+(\d{4})$"
+MDY_WORD_RE = r"(?i)^" + MON + r"\.?\s+(\d{1,2})(?:,\s*|\s+)(\d{4})$"
 # 'D Month YYYY', also in the HTTP-date form 'Tue, 05 Mar 2024 10:15:00 GMT'.
 DMY_WORD_RE = r"(?i)^(?:" + _WEEKDAY + r",?\s+)?(\d{1,2})\s+" + MON + r"\.?,?\s+(\d{4})(?:\s+" + _TIME + r"(?:\s*" + _ZONE + r")?)?$"
 # 'Month YYYY' (day 1).
@@ -52,12 +52,13 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+_MONTH_PREFIXES = "janfebmaraprmayjunjulaugsepoctnovdec"
+
+
 def month_number(name: Column) -> Column:
     """Month number 1..12 of an English month name or abbreviation."""
-    pairs = []
-    for i, m in enumerate(MONTH_NAMES, start=1):
-        pairs += [F.lit(m[:3]), F.lit(i)]
-    return F.element_at(F.create_map(*pairs), F.substring(F.lower(name), 1, 3))
+    pos = F.instr(F.lit(_MONTH_PREFIXES), F.substring(F.lower(name), 1, 3))
+    return F.when(pos % 3 == 1, F.floor(pos / 3) + 1)
 
 
 def make_date(y: Column, m: Column, d: Column) -> Column:
@@ -91,19 +92,25 @@ def parse_date_shapes(raw: Column, day_first: bool | Column = False) -> Column:
     Shapes: ISO date (time and zone ignored, the written date kept);
     'Month D, YYYY'; 'D Month YYYY' (HTTP dates included); 'Month YYYY' as day
     1; 'A/B/YYYY' as month/day, or day/month when ``day_first`` or A > 12.
-    Each shape yields null when it does not match, so the first match wins.
+
+    Every shape is first rewritten to ``YYYY-<month>-D`` with one anchored
+    ``regexp_replace``; the month word becomes a number and a single
+    ``try_to_date`` checks the calendar.  Keeping the expression this small
+    lets many date columns share one generated-code method.
     """
     dfirst = day_first if isinstance(day_first, Column) else F.lit(bool(day_first))
-    a = _g(raw, _SLASH_P, 1)
-    b = _g(raw, _SLASH_P, 2)
-    swap = dfirst | (a.try_cast("int") > 12)
-    return F.coalesce(
-        make_date(_g(raw, _ISO_P, 1), _g(raw, _ISO_P, 2), _g(raw, _ISO_P, 3)),
-        make_date(_g(raw, _MDY_P, 3), month_number(_g(raw, _MDY_P, 1)).cast("string"), _g(raw, _MDY_P, 2)),
-        make_date(_g(raw, _DMY_P, 3), month_number(_g(raw, _DMY_P, 2)).cast("string"), _g(raw, _DMY_P, 1)),
-        make_date(_g(raw, _MY_P, 2), month_number(_g(raw, _MY_P, 1)).cast("string"), F.lit("1")),
-        make_date(_g(raw, _SLASH_P, 3), F.when(swap, b).otherwise(a), F.when(swap, a).otherwise(b)),
+    swap = dfirst | (_g(raw, _SLASH_P, 1).try_cast("int") > 12)
+    canon = (
+        F.when(raw.rlike(_ISO_P), F.regexp_replace(raw, _ISO_P, "$1-$2-$3"))
+        .when(raw.rlike(_MDY_P), F.regexp_replace(raw, _MDY_P, "$3-$1-$2"))
+        .when(raw.rlike(_DMY_P), F.regexp_replace(raw, _DMY_P, "$3-$2-$1"))
+        .when(raw.rlike(_MY_P), F.regexp_replace(raw, _MY_P, "$2-$1-1"))
+        .when(raw.rlike(_SLASH_P), F.when(swap, F.regexp_replace(raw, _SLASH_P, "$3-$2-$1"))
+              .otherwise(F.regexp_replace(raw, _SLASH_P, "$3-$1-$2")))
     )
+    word = F.regexp_extract(canon, r"^\d{4}-([A-Za-z]+)-", 1)
+    numeric = F.when(word != "", F.regexp_replace(canon, r"^(\d{4})-[A-Za-z]+-", F.concat(F.lit("$1-"), month_number(word).cast("string"), F.lit("-")))).otherwise(canon)
+    return F.try_to_date(numeric, "yyyy-M-d")
 
 
 def in_range(d: Column, as_of=None) -> Column:
@@ -163,6 +170,12 @@ def strict_answer_date(raw: Column, as_of=None) -> Column:
     )
 
 
+def strict_iso_date(raw: Column, as_of=None) -> Column:
+    """A date written exactly as ``YYYY-MM-DD`` (a real calendar date) in 2000-01-01 .. ``as_of``."""
+    iso = r"^(\d{4})-(\d{2})-(\d{2})$"
+    return in_range(make_date(_g(raw, iso, 1), _g(raw, iso, 2), _g(raw, iso, 3)), as_of)
+
+
 _PRECISION_YEAR, _PRECISION_QUARTER, _PRECISION_MONTH, _PRECISION_DAY = 0, 1, 2, 3
 
 

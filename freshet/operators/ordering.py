@@ -37,3 +37,26 @@ def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int |
         .withColumn(out, (F.col("_offset") + F.col("_local") + start_col - 1).cast("long"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def pick_latest(df: DataFrame, keys: list[str], order: list[Column], cols: list[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the row whose ``order`` struct is greatest.
+
+    A hash aggregate with ``max_by``: each map task keeps only its best row per
+    key before the shuffle, so a key with many rows costs one row per task.
+    """
+    cols = cols or df.columns
+    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order))
+    return df.groupBy(*keys).agg(best.alias("_best")).select("_best.*")
+
+
+def pick_first(df: DataFrame, keys: list[str], order: list[Column], cols: list[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the row whose ``order`` struct is smallest."""
+    cols = cols or df.columns
+    best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order))
+    return df.groupBy(*keys).agg(best.alias("_best")).select("_best.*")
+
+
+def newest_first(ts: str) -> Column:
+    """Sort key that puts later timestamps first in an ascending order."""
+    return -F.unix_micros(F.col(ts))
