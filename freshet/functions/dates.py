@@ -86,31 +86,39 @@ _MY_P = _padded(MY_WORD_RE)
 _SLASH_P = _padded(SLASH_RE)
 
 
-def parse_date_shapes(raw: Column, day_first: bool | Column = False) -> Column:
+# Marks a value that one of the recognised shapes rewrote to year-month-day.
+_MARK = "\u0001"
+# 'A/B/YYYY' where A cannot be a month, so it is the day.
+_SLASH_DAY_FIRST_P = r"(?U)^\s*(1[3-9]|[2-9]\d)/(\d{1,2})/(\d{4})\s*$"
+
+
+def parse_date_shapes(raw: Column, day_first: bool = False) -> Column:
     """Read a free-text date in one of the recognised shapes, without range checks.
 
     Shapes: ISO date (time and zone ignored, the written date kept);
     'Month D, YYYY'; 'D Month YYYY' (HTTP dates included); 'Month YYYY' as day
     1; 'A/B/YYYY' as month/day, or day/month when ``day_first`` or A > 12.
 
-    Every shape is first rewritten to ``YYYY-<month>-D`` with one anchored
-    ``regexp_replace``; the month word becomes a number and a single
-    ``try_to_date`` checks the calendar.  Keeping the expression this small
-    lets many date columns share one generated-code method.
+    Each shape is an anchored ``regexp_replace`` that rewrites a matching
+    value to a marked ``YYYY-<month>-D``; values no shape matched keep no
+    mark.  A month word becomes its number, and one ``try_to_date`` checks
+    the calendar.  The expression stays small, so it compiles into the
+    surrounding whole-stage code.
     """
-    dfirst = day_first if isinstance(day_first, Column) else F.lit(bool(day_first))
-    swap = dfirst | (_g(raw, _SLASH_P, 1).try_cast("int") > 12)
-    canon = (
-        F.when(raw.rlike(_ISO_P), F.regexp_replace(raw, _ISO_P, "$1-$2-$3"))
-        .when(raw.rlike(_MDY_P), F.regexp_replace(raw, _MDY_P, "$3-$1-$2"))
-        .when(raw.rlike(_DMY_P), F.regexp_replace(raw, _DMY_P, "$3-$2-$1"))
-        .when(raw.rlike(_MY_P), F.regexp_replace(raw, _MY_P, "$2-$1-1"))
-        .when(raw.rlike(_SLASH_P), F.when(swap, F.regexp_replace(raw, _SLASH_P, "$3-$2-$1"))
-              .otherwise(F.regexp_replace(raw, _SLASH_P, "$3-$1-$2")))
-    )
-    word = F.regexp_extract(canon, r"^\d{4}-([A-Za-z]+)-", 1)
-    numeric = F.when(word != "", F.regexp_replace(canon, r"^(\d{4})-[A-Za-z]+-", F.concat(F.lit("$1-"), month_number(word).cast("string"), F.lit("-")))).otherwise(canon)
-    return F.try_to_date(numeric, "yyyy-M-d")
+    s = F.regexp_replace(raw, _ISO_P, _MARK + "$1-$2-$3")
+    s = F.regexp_replace(s, _MDY_P, _MARK + "$3-$1-$2")
+    s = F.regexp_replace(s, _DMY_P, _MARK + "$3-$2-$1")
+    s = F.regexp_replace(s, _MY_P, _MARK + "$2-$1-1")
+    if day_first:
+        s = F.regexp_replace(s, _SLASH_P, _MARK + "$3-$2-$1")
+    else:
+        s = F.regexp_replace(s, _SLASH_DAY_FIRST_P, _MARK + "$3-$2-$1")
+        s = F.regexp_replace(s, _SLASH_P, _MARK + "$3-$1-$2")
+    parts = F.split(F.substring(s, 2, 64), "-")
+    month = F.get(parts, 1)
+    month_num = F.when(month.rlike(r"^\d+$"), month).otherwise(month_number(month).cast("string"))
+    text = F.concat_ws("-", F.get(parts, 0), month_num, F.get(parts, 2))
+    return F.when(s.startswith(_MARK), F.try_to_date(text, "yyyy-M-d"))
 
 
 def in_range(d: Column, as_of=None) -> Column:

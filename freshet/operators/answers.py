@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import as_date, normalize_date, strict_iso_date
-from freshet.functions.replies import field, has_field, reply_object
+from freshet.functions.replies import field, has_field, reply_object, variant_type
 from freshet.functions.urls import strip_ws
 from freshet.operators.ordering import newest_first, pick_first
 from freshet.operators.pages import DAILY_ALLOW_LIST, allow_listed
@@ -122,8 +122,12 @@ def agent_answer_dates(agent_answers: DataFrame, as_of=None) -> DataFrame:
 
 def reply_dates(model_answers: DataFrame, agent_answers: DataFrame) -> DataFrame:
     """The distinct non-null ``date`` strings found in model and agent replies."""
-    a = model_answers.select(field(reply_object(F.col("raw_reply")), "$.date").alias("raw"))
-    b = agent_answers.select(field(reply_object(F.col("raw_reply")), "$.date").alias("raw"))
+    def date_text(raw: Column) -> Column:
+        v = F.try_variant_get(reply_object(raw), "$.date", "variant")
+        return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+    a = model_answers.select(date_text(F.col("raw_reply")).alias("raw"))
+    b = agent_answers.select(date_text(F.col("raw_reply")).alias("raw"))
     return a.unionByName(b).filter(F.col("raw").isNotNull()).distinct()
 
 

@@ -38,12 +38,19 @@ def usable_entities(sources: DataFrame, keep_raw: bool = False) -> DataFrame:
     return numbered.select(*cols)
 
 
-def select_entities(entities: DataFrame, ids: list[str] | None) -> DataFrame:
-    """Entities whose provenance equals a listed id exactly; an empty list keeps all."""
+def select_entities(entities: DataFrame, ids) -> DataFrame:
+    """Entities whose provenance equals a listed id exactly; an empty list keeps all.
+
+    ``ids`` is a Python list or a one-column DataFrame of ids.  A DataFrame
+    stays distributed (a semi-join, which Spark may broadcast when small);
+    a short literal list becomes an ``IN`` filter.
+    """
+    if isinstance(ids, DataFrame):
+        wanted = ids.select(ids.columns[0]).toDF("provenance").filter(F.col("provenance").isNotNull()).distinct()
+        return entities.join(wanted, "provenance", "left_semi")
     if not ids:
         return entities
-    wanted = entities.sparkSession.createDataFrame([(i,) for i in ids], "provenance string").distinct()
-    return entities.join(F.broadcast(wanted), "provenance", "left_semi")
+    return entities.filter(F.col("provenance").isin(*list(ids)))
 
 
 def limit_entities(entities: DataFrame, n: int) -> DataFrame:

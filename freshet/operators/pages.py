@@ -82,19 +82,21 @@ def _truthy(x: Column) -> Column:
     )
 
 
-def _jsonld_block(block: Column, as_of) -> Column:
-    """``struct(date, source)`` of one JSON-LD block, or null.
+def _jsonld_block_candidates(block: Column) -> Column:
+    """``array<struct(raw, source)>`` of one JSON-LD block, in key order.
 
     Keys are tried in order; the top-level value is used when present and
     non-empty, else that key of the first ``@graph`` object.  A value that is
-    not a string (or an unusable ``@graph``) abandons the block.
+    not a string (or an unusable ``@graph``) abandons the block, so later
+    keys get a null ``raw``.  A block that is not a JSON object gives nulls.
     """
     v = parse_json(block)
     obj = variant_type(v) == "OBJECT"
     g = F.try_variant_get(v, "$['@graph']", "variant")
     g0 = F.try_variant_get(v, "$['@graph'][0]", "variant")
     graph_ok = (variant_type(g) == "ARRAY") & (variant_type(g0) == "OBJECT")
-    steps = []
+    out = []
+    stopped = ~obj
     for key in JSONLD_KEYS:
         top = F.try_variant_get(v, f"$['{key}']", "variant")
         from_graph = F.try_variant_get(g0, f"$['{key}']", "variant")
@@ -102,17 +104,22 @@ def _jsonld_block(block: Column, as_of) -> Column:
         val = F.when(use_top, top).when(_truthy(g) & graph_ok, from_graph)
         broken = ~use_top & _truthy(g) & ~graph_ok
         is_str = variant_type(val) == "STRING"
-        stop = broken | (_truthy(val) & ~is_str)
-        d = F.when(is_str & ~broken, normalize_date(F.try_variant_get(val, "$", "string"), as_of))
-        steps.append(F.struct(stop.alias("stop"), d.alias("date"), F.lit(f"json-ld:{key}").alias("source")))
-    first = F.get(F.filter(F.array(*steps), lambda s: s["stop"] | s["date"].isNotNull()), 0)
-    return F.when(obj & first["date"].isNotNull(), F.struct(first["date"].alias("date"), first["source"].alias("source")))
+        raw = F.when(~stopped & is_str & ~broken, F.try_variant_get(val, "$", "string"))
+        out.append(F.struct(raw.alias("raw"), F.lit(f"json-ld:{key}").alias("source")))
+        stopped = stopped | broken | (_truthy(val) & ~is_str)
+    return F.array(*out)
+
+
+def _first_valid(cands: Column, as_of) -> Column:
+    """First candidate (array order) whose ``raw`` text is a valid date: ``struct(date, source)``."""
+    judged = F.transform(cands, lambda c: F.struct(normalize_date(c["raw"], as_of).alias("date"), c["source"].alias("source")))
+    return F.get(F.filter(judged, lambda t: t["date"].isNotNull()), 0)
 
 
 def jsonld_hit(jsonld: Column, as_of=None) -> Column:
-    """First block (document order) that yields a date."""
-    hits = F.filter(F.transform(jsonld, lambda b: _jsonld_block(b, as_of)), lambda h: h.isNotNull())
-    return F.get(hits, 0)
+    """First block (document order), then first key, that yields a valid date."""
+    cands = F.flatten(F.transform(F.coalesce(jsonld, F.array().cast("array<string>")), _jsonld_block_candidates))
+    return _first_valid(cands, as_of)
 
 
 # ---------------------------------------------------------------- meta tags
@@ -125,11 +132,11 @@ def meta_hit(metas: Column, as_of=None, names: tuple[str, ...] = META_NAMES) ->
     def named(n: str):
         return lambda m: m["name"].rlike("(?i)" + n)
 
-    tries = []
-    for name in names:
-        tag = F.get(F.filter(metas, named(name)), 0)
-        tries.append(F.struct(normalize_date(tag["content"], as_of).alias("date"), F.lit(f"meta:{name}").alias("source")))
-    return F.get(F.filter(F.array(*tries), lambda t: t["date"].isNotNull()), 0)
+    cands = F.array(*[
+        F.struct(F.get(F.filter(metas, named(n)), 0)["content"].alias("raw"), F.lit(f"meta:{n}").alias("source"))
+        for n in names
+    ])
+    return _first_valid(cands, as_of)
 
 
 # ---------------------------------------------------------------- daily feeds
@@ -252,12 +259,18 @@ def page_dates_of(parsed: DataFrame, as_of=None, allow: tuple[str, ...] = DAILY_
 
 def hits_of(parsed: DataFrame, column: str, as_of=None, allow: tuple[str, ...] = DAILY_ALLOW_LIST,
             cadence: bool = False) -> DataFrame:
-    """Rows of one extractor (``h_jsonld``, ``h_meta``, ``h_daily`` or ``h_body``)."""
-    h = page_date_columns(parsed, as_of, allow).filter(F.col(column).isNotNull())
-    cols = ["url", F.col(f"{column}.date").alias("date"), F.col(f"{column}.source").alias("source")]
+    """Rows of one extractor (``h_jsonld``, ``h_meta``, ``h_daily`` or ``h_body``).
+
+    Pages without a hit are dropped by exploding a zero- or one-element
+    array rather than by a filter, so the extractor's expression is
+    evaluated once per page instead of being copied into a filter too.
+    """
+    h = page_date_columns(parsed, as_of, allow)
+    one = h.select("url", F.explode(F.filter(F.array(F.col(column)), lambda x: x.isNotNull())).alias("_h"))
+    cols = ["url", F.col("_h.date").alias("date"), F.col("_h.source").alias("source")]
     if cadence:
-        cols.append(F.col(f"{column}.cadence").alias("cadence"))
-    return h.select(*cols)
+        cols.append(F.col("_h.cadence").alias("cadence"))
+    return one.select(*cols)
 
 
 def daily_flags(parsed: DataFrame, allow: tuple[str, ...] = DAILY_ALLOW_LIST) -> DataFrame:

@@ -126,7 +126,7 @@ def _distinct_column_values(cells: DataFrame) -> DataFrame:
 def distinct_periods(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct trimmed non-blank values of each ``single`` layout's column."""
     chosen = layouts.filter(F.col("strategy") == SINGLE).select(
-        *keys, "file_id", F.col("columns")[0].alias("col_name")
+        *keys, "file_id", F.get(F.col("columns"), 0).alias("col_name")
     )
     vals = _distinct_column_values(cells)
     return chosen.join(vals, ["file_id", "col_name"]).select(
@@ -140,7 +140,7 @@ _NAN = ("nan", "none")
 def distinct_year_months(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct ``<year>-<month>`` (or ``<year>``) strings of each ``split`` layout, unpadded."""
     chosen = layouts.filter(F.col("strategy") == SPLIT).select(
-        *keys, "file_id", F.col("columns")[0].alias("ycol"), F.col("columns")[1].alias("mcol")
+        *keys, "file_id", F.get(F.col("columns"), 0).alias("ycol"), F.get(F.col("columns"), 1).alias("mcol")
     )
     pc = period_cells(cells).select("file_id", "row_id", "col_name", strip_ws(F.col("value")).alias("v"))
     joined = pc.join(chosen, "file_id").filter((F.col("col_name") == F.col("ycol")) | (F.col("col_name") == F.col("mcol")))

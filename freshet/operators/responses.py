@@ -64,6 +64,14 @@ def text_responses(responses: DataFrame) -> DataFrame:
     return chosen.select("url", "response_id", "status", "body")
 
 
+def text_responses_full(responses: DataFrame) -> DataFrame:
+    """``text_responses`` with the fetch time kept, for incremental readers."""
+    ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
+    texty = (ct == "") | ct.contains("html") | ct.contains("text")
+    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty)
+    return chosen.select("url", "response_id", "fetched_at", "status", "body")
+
+
 def header_values(responses: DataFrame, as_of=None) -> DataFrame:
     """Validated Last-Modified dates of each URL's latest HEAD exchange, before the age check."""
     skip = lower_path_ends_with(F.col("url"), HEADER_SKIP_SUFFIXES)
@@ -204,3 +212,16 @@ def api_dates(responses: DataFrame, as_of=None) -> DataFrame:
         .unionByName(nested_key_dates(responses, as_of))
         .unionByName(listing_dates(responses, as_of))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+TEXT_RESPONSES_SQL = """
+SELECT url, response_id, status, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM responses
+  WHERE method = 'GET' AND variant = 'raw' AND body IS NOT NULL
+    AND (content_type IS NULL OR content_type = '' OR lower(content_type) LIKE '%html%'
+         OR lower(content_type) LIKE '%text%')) x
+WHERE rn = 1
+"""

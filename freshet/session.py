@@ -9,11 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app: str = "freshet", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC clock, AQE on, UI off)."""
+def build_session(master: str | None = None, app: str = "freshet", shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume (UTC clock, AQE on, UI off).
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs every task.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

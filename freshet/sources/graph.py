@@ -35,3 +35,20 @@ def graph_sources(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         src.join(fallback, src["provenance"] == fallback["_subject"], "left")
         .select("provenance", "sourcedataurl", "provenance_url")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+GRAPH_SOURCES_SQL = """
+SELECT e1.subject_id AS provenance, n1.value AS sourcedataurl, n2.value AS provenance_url
+FROM graph_edges e1
+JOIN graph_nodes n1 ON e1.object_id = n1.subject_id
+LEFT JOIN graph_edges e2 ON e2.subject_id = e1.subject_id AND e2.predicate = 'url'
+LEFT JOIN graph_nodes n2 ON e2.object_id = n2.subject_id
+WHERE e1.predicate = 'sourceDataUrl'
+"""
+
+FALLBACK_POOL_SQL = """
+SELECT * FROM (""" + GRAPH_SOURCES_SQL + """) s
+WHERE provenance_url IS NOT NULL AND provenance_url IS DISTINCT FROM sourcedataurl
+"""
