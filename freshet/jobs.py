@@ -469,8 +469,20 @@ def result_rows(spark: SparkSession, folder: str) -> DataFrame:
 def date_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of dated evidence per URL from all extractors, in one table."""
     resp = _responses(spark, folder)
-    parsed = _parsed(spark, folder)
+    parsed = RN.stored(_parsed(spark, folder))
     hi = DEFAULT_AS_OF
+    hits = P.page_date_columns(parsed, hi)
+    no_cadence = F.lit(None).cast("string")
+
+    def page_hit(col: str, kind: str, cadence: bool) -> F.Column:
+        h = F.col(col)
+        return F.struct(F.lit(kind).alias("kind"), F.date_format(h["date"], "yyyy-MM-dd").alias("date"),
+                        h["source"].alias("source"), (h["cadence"] if cadence else no_cadence).alias("cadence"))
+
+    page_rows = hits.select("url", F.explode(F.filter(F.array(
+        page_hit("h_jsonld", "jsonld", False), page_hit("h_meta", "meta", False),
+        page_hit("h_daily", "daily_title", True), page_hit("h_body", "body_text", True),
+    ), lambda x: x["date"].isNotNull())).alias("c")).select("url", "c.kind", "c.date", "c.source", "c.cadence")
 
     def part(df: DataFrame, kind: str, cadence: bool = False) -> DataFrame:
         d = F.col("date")
@@ -486,10 +498,7 @@ def date_candidates(spark: SparkSession, folder: str) -> DataFrame:
     vint = RT.vintage_years(_entity_url_table(spark, folder), hi).select(
         "url", F.lit("vintage").alias("kind"), F.col("year").alias("date"), "source", F.lit(None).cast("string").alias("cadence"))
     parts = [
-        part(P.hits_of(parsed, "h_jsonld", hi), "jsonld"),
-        part(P.hits_of(parsed, "h_meta", hi), "meta"),
-        part(P.hits_of(parsed, "h_daily", hi, cadence=True), "daily_title", True),
-        part(P.hits_of(parsed, "h_body", hi, cadence=True), "body_text", True),
+        page_rows,
         part(R.header_dates(resp, hi), "header"),
         part(R.api_dates(resp, hi), "api"),
         vint,

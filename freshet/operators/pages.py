@@ -61,7 +61,8 @@ def parse_pages(pages: DataFrame, keep: tuple[str, ...] = ("url",)) -> DataFrame
             out["links"] = [r["links"] for r in rows]
             yield out
 
-    return pages.select(*keep, "body").mapInPandas(run, out_schema)
+    inputs = list(keep) + ([] if "body" in keep else ["body"])
+    return pages.select(*inputs).mapInPandas(run, out_schema)
 
 
 # ---------------------------------------------------------------- JSON-LD

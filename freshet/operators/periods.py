@@ -255,15 +255,16 @@ def match_ground_truth(cells: DataFrame, stats: DataFrame, labels: DataFrame, ma
     """
     lab = labels.select("file_id", "expected")
     hl = header_lists(stats.join(lab.select("file_id"), "file_id", "left_semi").select("file_id", "col_pos", "col_name"))
-    tries = []
-    excluded = F.array().cast("array<string>")
+    # Each try excludes the columns of the earlier ones; every try is its own
+    # column, so the plan grows linearly with the number of tries.
+    step = hl.withColumn("_excl", F.array().cast("array<string>"))
     for t in range(1, max_tries + 1):
-        lay = choose_layout(F.col("headers"), excluded)
-        tries.append(F.struct(F.lit(t).alias("try"), lay["strategy"].alias("strategy"), lay["columns"].alias("columns")))
-        excluded = F.array_union(excluded, lay["columns"])
-    layouts = hl.select("file_id", F.explode(F.array(*tries)).alias("t")).select(
-        "file_id", F.col("t.try").alias("try"), "t.strategy", "t.columns"
-    )
+        lay = choose_layout(F.col("headers"), F.col("_excl"))
+        step = step.withColumn(f"_t{t}", F.struct(F.lit(t).alias("try"), lay["strategy"].alias("strategy"),
+                                                  lay["columns"].alias("columns")))
+        step = step.withColumn("_excl", F.array_union(F.col("_excl"), F.col(f"_t{t}.columns")))
+    layouts = step.select("file_id", F.explode(F.array(*[F.col(f"_t{t}") for t in range(1, max_tries + 1)])).alias("t")) \
+        .select("file_id", F.col("t.try").alias("try"), "t.strategy", "t.columns")
     sub_cells = cells.join(lab.select("file_id"), "file_id", "left_semi")
     values = file_latest(sub_cells, stats, layouts, keys=("try",))
     per_try = layouts.join(values, ["file_id", "try"], "left").join(lab, "file_id")

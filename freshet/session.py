@@ -10,14 +10,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "freshet", shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume (UTC clock, AQE on, UI off).
 
-    ``driver_memory`` matters in local mode, where the driver JVM runs every task.
+    ``driver_memory`` matters in local mode, where the driver JVM runs every
+    task.  ``checkpoint_dir`` names the shared folder for checkpoints and
+    job outputs; on a cluster it is usually given at submit time instead.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
@@ -35,18 +39,16 @@ def build_session(master: str | None = None, app: str = "freshet", shuffle_parti
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system.  Only when the session has
-    no such setting (a local test run) is a fresh local folder created and set.
+    On a cluster this must be a shared file system and is read from the
+    session.  Only when the session names none (a local test run) is a
+    fresh local folder created and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="freshet-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

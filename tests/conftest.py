@@ -12,11 +12,9 @@ from freshet.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session("local[4]", shuffle_partitions=8, driver_memory="8g")
-    s.sparkContext.setLogLevel("ERROR")
     ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-    s.conf.set("spark.checkpoint.dir", ckpt)
-    s.sparkContext.setCheckpointDir(ckpt)
+    s = build_session("local[4]", shuffle_partitions=8, driver_memory="8g", checkpoint_dir=ckpt)
+    s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
 
