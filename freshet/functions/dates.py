@@ -88,6 +88,20 @@ _SLASH_P = _padded(SLASH_RE)
 
 # Marks a value that one of the recognised shapes rewrote to year-month-day.
 _MARK = "\u0001"
+
+
+def let(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once per row.
+
+    Binding through a one-element ``transform`` keeps a long regex chain from
+    being copied into every place that reads it, which would multiply both
+    the generated code and the work per row.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def _month_text(month: Column) -> Column:
+    return F.when(month.rlike(r"^\d+$"), month).otherwise(month_number(month).cast("string"))
 # 'A/B/YYYY' where A cannot be a month, so it is the day.
 _SLASH_DAY_FIRST_P = r"(?U)^\s*(1[3-9]|[2-9]\d)/(\d{1,2})/(\d{4})\s*$"
 
@@ -102,8 +116,8 @@ def parse_date_shapes(raw: Column, day_first: bool = False) -> Column:
     Each shape is an anchored ``regexp_replace`` that rewrites a matching
     value to a marked ``YYYY-<month>-D``; values no shape matched keep no
     mark.  A month word becomes its number, and one ``try_to_date`` checks
-    the calendar.  The expression stays small, so it compiles into the
-    surrounding whole-stage code.
+    the calendar.  The rewritten text is bound once (``let``), so the chain
+    runs once per value however often the result is read.
     """
     s = F.regexp_replace(raw, _ISO_P, _MARK + "$1-$2-$3")
     s = F.regexp_replace(s, _MDY_P, _MARK + "$3-$1-$2")
@@ -114,17 +128,19 @@ def parse_date_shapes(raw: Column, day_first: bool = False) -> Column:
     else:
         s = F.regexp_replace(s, _SLASH_DAY_FIRST_P, _MARK + "$3-$2-$1")
         s = F.regexp_replace(s, _SLASH_P, _MARK + "$3-$1-$2")
-    parts = F.split(F.substring(s, 2, 64), "-")
-    month = F.get(parts, 1)
-    month_num = F.when(month.rlike(r"^\d+$"), month).otherwise(month_number(month).cast("string"))
-    text = F.concat_ws("-", F.get(parts, 0), month_num, F.get(parts, 2))
-    return F.when(s.startswith(_MARK), F.try_to_date(text, "yyyy-M-d"))
+
+    def read(t: Column) -> Column:
+        parts = F.split(F.substring(t, 2, 64), "-")
+        text = F.concat_ws("-", F.get(parts, 0), _month_text(F.get(parts, 1)), F.get(parts, 2))
+        return F.when(t.startswith(_MARK), F.try_to_date(text, "yyyy-M-d"))
+
+    return let(s, read)
 
 
 def in_range(d: Column, as_of=None) -> Column:
     """``d`` when it lies in 2000-01-01 .. ``as_of``, else null."""
     hi = as_date(as_of)
-    return F.when(d.between(F.lit(_FLOOR), F.lit(hi)), d)
+    return let(d, lambda x: F.when(x.between(F.lit(_FLOOR), F.lit(hi)), x))
 
 
 def normalize_date(raw: Column, as_of=None, day_first: bool | Column = False) -> Column:
@@ -136,6 +152,32 @@ def normalize_date(raw: Column, as_of=None, day_first: bool | Column = False) ->
     return in_range(parse_date_shapes(raw, day_first), as_of)
 
 
+def _period_start(s: Column) -> Column:
+    """``struct(start, precision)`` of a trimmed period value, or null.
+
+    Shapes: YYYY and FYYYYY (year), YYYYQn (quarter), YYYY-M, YYYY-MM and
+    'Month YYYY' (month), YYYY-MM-DD (day).  Each shape is an anchored
+    ``regexp_replace`` to a marked ``YYYY-<month>-D|<precision>`` text, so the
+    expression stays small.
+    """
+    t = F.regexp_replace(s, r"^(\d{4})$", _MARK + "$1-1-1|0")
+    t = F.regexp_replace(t, r"(?i)^fy(\d{4})$", _MARK + "$1-1-1|0")
+    for q, month in ((1, 1), (2, 4), (3, 7), (4, 10)):
+        t = F.regexp_replace(t, rf"(?i)^(\d{{4}})q{q}$", _MARK + f"$1-{month}-1|1")
+    t = F.regexp_replace(t, r"^(\d{4})-(\d{1,2})$", _MARK + "$1-$2-1|2")
+    t = F.regexp_replace(t, r"^(\d{4})-(\d{2})-(\d{2})$", _MARK + "$1-$2-$3|3")
+    t = F.regexp_replace(t, r"(?i)^" + MON + r"\s+(\d{4})$", _MARK + "$2-$1-1|2")
+
+    def read(m: Column) -> Column:
+        body = F.split(F.substring(m, 2, 64), r"\|")
+        parts = F.split(F.get(body, 0), "-")
+        text = F.concat_ws("-", F.get(parts, 0), _month_text(F.get(parts, 1)), F.get(parts, 2))
+        start = F.try_to_date(text, "yyyy-M-d")
+        return F.when(m.startswith(_MARK), F.struct(start.alias("start"), F.get(body, 1).cast("int").alias("precision")))
+
+    return let(t, read)
+
+
 def validate_period(raw: Column, as_of=None) -> Column:
     """Validated period text from a data file: a kept year, an ISO date or null.
 
@@ -144,21 +186,19 @@ def validate_period(raw: Column, as_of=None) -> Column:
     quarter, 'FYYYYY' is rejected, anything else follows ``normalize_date``.
     """
     hi = as_date(as_of)
-    s = strip_ws(raw)
-    year = s.try_cast("int")
-    ym = r"^(\d{4})-(\d{1,2})$"
-    yq = r"(?i)^(\d{4})q([1-4])$"
-    quarter_month = (_g(s, yq, 2).try_cast("int") - 1) * 3 + 1
-    full = (
-        F.when(s.rlike(ym), make_date(_g(s, ym, 1), _g(s, ym, 2), F.lit("1")))
-        .when(s.rlike(yq), make_date(_g(s, yq, 1), quarter_month.cast("string"), F.lit("1")))
-        .when(s.rlike(r"(?i)^fy\d{4}$"), F.lit(None).cast("date"))
-        .otherwise(parse_date_shapes(s))
-    )
-    return (
-        F.when(s.rlike(r"^\d{4}$"), F.when(year.between(2000, hi.year + 1), s))
-        .otherwise(F.date_format(in_range(full, hi), "yyyy-MM-dd"))
-    )
+
+    def judge(s: Column) -> Column:
+        def with_period(p: Column) -> Column:
+            by_period = F.when(p["precision"].isin(1, 2) & ~s.rlike(r"(?i)^[a-z]"), p["start"])
+            full = F.when(s.rlike(r"(?i)^fy\d{4}$"), F.lit(None).cast("date")).otherwise(
+                F.coalesce(by_period, parse_date_shapes(s)))
+            return (
+                F.when(s.rlike(r"^\d{4}$"), F.when(s.cast("int").between(2000, hi.year + 1), s))
+                .otherwise(F.date_format(in_range(full, hi), "yyyy-MM-dd"))
+            )
+        return let(_period_start(s), with_period)
+
+    return let(strip_ws(raw), judge)
 
 
 def strict_answer_date(raw: Column, as_of=None) -> Column:
@@ -184,9 +224,6 @@ def strict_iso_date(raw: Column, as_of=None) -> Column:
     return in_range(make_date(_g(raw, iso, 1), _g(raw, iso, 2), _g(raw, iso, 3)), as_of)
 
 
-_PRECISION_YEAR, _PRECISION_QUARTER, _PRECISION_MONTH, _PRECISION_DAY = 0, 1, 2, 3
-
-
 def period_key(raw: Column) -> Column:
     """Chronological sort key of a period value, or null when it has none.
 
@@ -194,28 +231,11 @@ def period_key(raw: Column) -> Column:
     precision (day > month > quarter > year), then the larger text.  Shapes:
     YYYY, FYYYYY, YYYYQn, YYYY-M, YYYY-MM, YYYY-MM-DD and 'Month YYYY'.
     """
-    s = strip_ws(raw)
-    yq = r"(?i)^(\d{4})q([1-4])$"
-    ym = r"^(\d{4})-(\d{1,2})$"
-    ymd = r"^(\d{4})-(\d{2})-(\d{2})$"
-    fy = r"(?i)^fy(\d{4})$"
-    my = r"(?i)^" + MON + r"\s+(\d{4})$"
-    qm = ((_g(s, yq, 2).try_cast("int") - 1) * 3 + 1).cast("string")
-    start = (
-        F.when(s.rlike(r"^\d{4}$"), make_date(s, F.lit("1"), F.lit("1")))
-        .when(s.rlike(fy), make_date(_g(s, fy, 1), F.lit("1"), F.lit("1")))
-        .when(s.rlike(yq), make_date(_g(s, yq, 1), qm, F.lit("1")))
-        .when(s.rlike(ym), make_date(_g(s, ym, 1), _g(s, ym, 2), F.lit("1")))
-        .when(s.rlike(ymd), make_date(_g(s, ymd, 1), _g(s, ymd, 2), _g(s, ymd, 3)))
-        .when(s.rlike(my), make_date(_g(s, my, 2), month_number(_g(s, my, 1)).cast("string"), F.lit("1")))
-    )
-    precision = (
-        F.when(s.rlike(r"^\d{4}$") | s.rlike(fy), F.lit(_PRECISION_YEAR))
-        .when(s.rlike(yq), F.lit(_PRECISION_QUARTER))
-        .when(s.rlike(ym) | s.rlike(my), F.lit(_PRECISION_MONTH))
-        .otherwise(F.lit(_PRECISION_DAY))
-    )
-    return F.when(start.isNotNull(), F.struct(start.alias("start"), precision.alias("precision"), raw.alias("text")))
+    def key(p: Column) -> Column:
+        return F.when(p["start"].isNotNull(), F.struct(p["start"].alias("start"), p["precision"].alias("precision"),
+                                                       raw.alias("text")))
+
+    return let(_period_start(strip_ws(raw)), key)
 
 
 def year_first_key(raw: Column) -> Column:

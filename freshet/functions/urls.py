@@ -93,3 +93,44 @@ def lower_path_ends_with(url: Column, suffixes: tuple[str, ...]) -> Column:
 def percent_decode_keep_plus(c: Column) -> Column:
     """Percent-decode a string, keeping '+' as a literal plus sign."""
     return F.coalesce(F.try_url_decode(F.regexp_replace(c, r"\+", "%2B")), c)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+# Unicode white space as RE2 spells it (Java's (?U)\s).
+_SQL_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
+def _sql_strip(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _SQL_WS + "+|" + _SQL_WS + "+$', '', 'g')"
+
+
+def url_candidates_sql(value: str) -> str:
+    """DuckDB expression equal to ``url_candidates`` of the column named ``value``."""
+    s = _sql_strip("regexp_replace(" + _sql_strip(value) + ", '^\"+|\"+$', '', 'g')")
+    parts = ("list_filter(list_transform(string_split(" + s + ", ','), lambda x: " + _sql_strip("x")
+             + "), lambda x: x <> '')")
+    single = ("[CASE WHEN starts_with(" + s + ", 'http://www.fbi.gov') OR starts_with(" + s
+              + ", 'http://fbi.gov') THEN 'https://' || substr(" + s + ", 8) ELSE " + s + " END]")
+    chosen = "CASE WHEN contains(" + s + ", ',') THEN " + parts + " ELSE " + single + " END"
+    return ("CASE WHEN " + value + " IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter(" + chosen
+            + ", lambda x: starts_with(x, 'http')) END")
+
+
+URL_CANDIDATES_SQL = "SELECT subject_id, " + url_candidates_sql("value") + " AS candidates FROM graph_nodes"
+
+NODE_URLS_SQL = "SELECT DISTINCT unnest(" + url_candidates_sql("value") + ") AS url FROM graph_nodes"
+
+IS_CATALOG_SQL = (
+    "(contains(lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1) || '?' || "
+    "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)), 'category=') OR "
+    "contains(lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1) || '?' || "
+    "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)), '/browse') OR "
+    "contains(lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1) || '?' || "
+    "regexp_extract(url, '^[^?#]*\\?([^#]*)', 1)), '/search'))"
+)
+
+FLAG_CATALOG_URLS_SQL = "SELECT url, " + IS_CATALOG_SQL + " AS is_catalog FROM (" + NODE_URLS_SQL + ") u"
+
+FLAG_UNTRACKABLE_URLS_SQL = (
+    "SELECT url, (NOT " + IS_CATALOG_SQL + " AND regexp_matches(" + _sql_strip("url")
+    + ", '(?i)^https?://(www\\.)?kgsite\\.example/?$')) AS untrackable FROM (" + NODE_URLS_SQL + ") u"
+)

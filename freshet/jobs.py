@@ -251,7 +251,8 @@ def rank_sublinks(spark: SparkSession, folder: str) -> DataFrame:
 
 def subpage_dates(spark: SparkSession, folder: str) -> DataFrame:
     parsed = RN.stored(_parsed(spark, folder))
-    return P.subpage_dates(P.page_dates_of(parsed, DEFAULT_AS_OF), P.rank_sublinks(parsed))
+    dated = RN.stored(P.page_dates_of(parsed, DEFAULT_AS_OF))
+    return P.subpage_dates(dated, P.rank_sublinks(parsed))
 
 
 def rendered_page_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,7 +564,8 @@ def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history without retried copies, written to a new location and read back."""
     path = fresh_dir(spark, "history-deduped")
     H.dedupe_history(_history(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("provenance", "run_timestamp", "serial_no", "last_refresh_date",
+                                           "date_found", "tier_used")
 
 
 def scan_prior_results(spark: SparkSession, folder: str) -> DataFrame:

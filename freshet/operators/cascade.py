@@ -273,12 +273,13 @@ def legacy_evidence(urls: DataFrame, responses: DataFrame, model_answers: DataFr
     parsed = P.parse_pages(pages, keep=("url", "body"))
     checkpoint_root(parsed.sparkSession)
     parsed = parsed.checkpoint(eager=True)
-    pd_ = P.page_dates_of(parsed, hi, allow, keep=("body",))
+    pd_ = P.page_dates_of(parsed, hi, allow).join(parsed.select("url", F.length("body").alias("_len")), "url")
+    pd_ = pd_.checkpoint(eager=True)
     sub = P.subpage_dates(pd_.select("url", "date", "source"), P.rank_sublinks(parsed))
     page = pd_.join(sub.select("url", F.struct("date", "source").alias("sub")), "url", "left").select(
         "url",
         F.lit(True).alias("has_html"),
-        (F.coalesce(F.length(F.col("body")), F.lit(0)) > 0).alias("html_nonempty"),
+        (F.coalesce(F.col("_len"), F.lit(0)) > 0).alias("html_nonempty"),
         F.when(F.col("date").isNotNull(), F.struct("date", "source")).otherwise(F.col("sub")).alias("page_hit"),
     )
     models = A.text_answer_dates(model_answers, hi, allow)

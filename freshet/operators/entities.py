@@ -135,3 +135,54 @@ def ids_by_url(scanned: DataFrame) -> DataFrame:
 def catalog_report(by_url: DataFrame) -> DataFrame:
     """The catalog, browse and search URLs that every tier skips, with their ids."""
     return by_url.filter(is_catalog_url(F.col("url"))).select("url", "dataset_ids")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+def _entities_sql() -> str:
+    from freshet.functions.urls import url_candidates_sql
+    from freshet.sources.graph import GRAPH_SOURCES_SQL
+
+    return (
+        "WITH src AS (" + GRAPH_SOURCES_SQL + "), c AS (SELECT *, " + url_candidates_sql("sourcedataurl")
+        + " AS source_candidates, " + url_candidates_sql("provenance_url") + " AS fallback_candidates FROM src) "
+        "SELECT CAST(row_number() OVER (ORDER BY provenance NULLS FIRST, sourcedataurl NULLS FIRST, "
+        "provenance_url NULLS FIRST) AS BIGINT) AS input_order, provenance, source_candidates, fallback_candidates, "
+        "coalesce(source_candidates[1], '') AS primary_url, coalesce(fallback_candidates[1], '') AS fallback_url "
+        "FROM c WHERE provenance IS NOT NULL AND provenance <> '' "
+        "AND len(source_candidates) + len(fallback_candidates) > 0"
+    )
+
+
+USABLE_ENTITIES_SQL = _entities_sql()
+
+URL_UNIVERSE_SQL = (
+    "SELECT url, count(*) AS n_rows, count(DISTINCT provenance) AS n_entities FROM ("
+    "SELECT provenance, unnest(list_distinct(source_candidates || fallback_candidates)) AS url FROM ("
+    + USABLE_ENTITIES_SQL + ") e) x GROUP BY url"
+)
+
+LIMIT_ENTITIES_SQL = (
+    "SELECT input_order, provenance, primary_url, fallback_url FROM (" + USABLE_ENTITIES_SQL
+    + ") e WHERE input_order <= 25"
+)
+
+_LATEST_RUN = "(SELECT max(run_timestamp) FROM run_history)"
+
+SELECT_ENTITIES_SQL = (
+    "SELECT input_order, provenance, primary_url, fallback_url FROM (" + USABLE_ENTITIES_SQL + ") e "
+    "WHERE provenance IN (SELECT provenance FROM run_history WHERE run_timestamp = " + _LATEST_RUN
+    + " AND NOT date_found AND provenance IS NOT NULL)"
+)
+
+RESUME_ENTITIES_SQL = (
+    "SELECT input_order, provenance, primary_url, fallback_url FROM (" + USABLE_ENTITIES_SQL + ") e "
+    "WHERE provenance NOT IN (SELECT provenance FROM run_history WHERE run_timestamp = " + _LATEST_RUN
+    + " AND provenance IS NOT NULL)"
+)
+
+ASSIGN_SERIALS_SQL = (
+    "SELECT input_order, provenance, CAST(row_number() OVER (ORDER BY input_order) + "
+    "(SELECT coalesce(max(serial_no), 0) FROM run_history WHERE run_timestamp = " + _LATEST_RUN
+    + ") AS BIGINT) AS serial_no FROM (" + RESUME_ENTITIES_SQL + ") r"
+)

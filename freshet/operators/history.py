@@ -285,7 +285,7 @@ GROUP BY 1
 """
 
 DEDUPE_HISTORY_SQL = """
-SELECT DISTINCT provenance, run_timestamp, serial_no, last_refresh_date, date_found, tier_used
+SELECT provenance, run_timestamp, serial_no, last_refresh_date, date_found, tier_used
 FROM (SELECT DISTINCT * FROM run_history) d
 """
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from freshet.functions.dates import as_date, normalize_date
+from freshet.functions.dates import as_date, let, normalize_date
 from freshet.functions.html import split_page
 from freshet.functions.replies import parse_json, variant_type
 from freshet.functions.urls import strip_ws, url_path
@@ -83,15 +83,15 @@ def _truthy(x: Column) -> Column:
     )
 
 
-def _jsonld_block_candidates(block: Column) -> Column:
+def _jsonld_block_candidates(v: Column) -> Column:
     """``array<struct(raw, source)>`` of one JSON-LD block, in key order.
 
     Keys are tried in order; the top-level value is used when present and
     non-empty, else that key of the first ``@graph`` object.  A value that is
     not a string (or an unusable ``@graph``) abandons the block, so later
     keys get a null ``raw``.  A block that is not a JSON object gives nulls.
+    ``v`` is the block already parsed as a VARIANT (null when malformed).
     """
-    v = parse_json(block)
     obj = variant_type(v) == "OBJECT"
     g = F.try_variant_get(v, "$['@graph']", "variant")
     g0 = F.try_variant_get(v, "$['@graph'][0]", "variant")
@@ -119,7 +119,8 @@ def _first_valid(cands: Column, as_of) -> Column:
 
 def jsonld_hit(jsonld: Column, as_of=None) -> Column:
     """First block (document order), then first key, that yields a valid date."""
-    cands = F.flatten(F.transform(F.coalesce(jsonld, F.array().cast("array<string>")), _jsonld_block_candidates))
+    blocks = F.transform(F.coalesce(jsonld, F.array().cast("array<string>")), parse_json)
+    cands = F.flatten(F.transform(blocks, _jsonld_block_candidates))
     return _first_valid(cands, as_of)
 
 
@@ -168,9 +169,9 @@ def is_daily(url: Column, text: Column, allow: tuple[str, ...] = DAILY_ALLOW_LIS
 
 def daily_title_hit(text: Column, daily: Column, as_of=None) -> Column:
     d = normalize_date(F.regexp_extract(F.substring(text, 1, HEAD_CHARS), DAILY_TITLE, 1), as_of)
-    return F.when(daily & d.isNotNull(), F.struct(
-        d.alias("date"), F.lit("body-text:title-date (daily-cadence)").alias("source"), F.lit("daily").alias("cadence")
-    ))
+    return let(d, lambda x: F.when(daily & x.isNotNull(), F.struct(
+        x.alias("date"), F.lit("body-text:title-date (daily-cadence)").alias("source"), F.lit("daily").alias("cadence")
+    )))
 
 
 # ---------------------------------------------------------------- body text
@@ -214,15 +215,15 @@ def body_text_hit(text: Column, daily: Column, as_of=None) -> Column:
     cutoff = F.date_sub(F.lit(hi), BODY_MIN_AGE_DAYS)
 
     def judge(c: Column, i: Column) -> Column:
-        d = normalize_date(c, hi)
-        ok = ~window(i).rlike(PAGE_REVISION) & d.isNotNull() & (daily | (d <= cutoff))
-        return F.when(ok, d)
+        def keep(d: Column) -> Column:
+            return F.when(d.isNotNull() & (daily | (d <= cutoff)) & ~window(i).rlike(PAGE_REVISION), d)
+        return let(normalize_date(c, hi), keep)
 
     best = F.array_max(F.transform(caps, judge))
-    return F.when(best.isNotNull(), F.struct(
-        best.alias("date"), F.lit("body-text").alias("source"),
+    return let(best, lambda b: F.when(b.isNotNull(), F.struct(
+        b.alias("date"), F.lit("body-text").alias("source"),
         F.when(daily, F.lit("daily")).alias("cadence"),
-    ))
+    )))
 
 
 # ---------------------------------------------------------------- page date

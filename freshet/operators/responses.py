@@ -38,8 +38,14 @@ def _order() -> list[Column]:
 
 
 def latest_responses(responses: DataFrame, method: str | None = None, variant: str | None = None,
-                     with_body: bool = False, where: Column | None = None) -> DataFrame:
-    """The latest stored exchange per URL among the rows that pass the filters."""
+                     with_body: bool = False, where: Column | None = None,
+                     cols: tuple[str, ...] = ("url", "response_id", "fetched_at", "status", "content_type",
+                                              "headers", "body")) -> DataFrame:
+    """The latest stored exchange per URL among the rows that pass the filters.
+
+    Only ``cols`` travel through the aggregation, so a header lookup does
+    not move bodies and a body lookup does not move header maps.
+    """
     df = responses
     if method:
         df = df.filter(F.col("method") == method)
@@ -49,7 +55,7 @@ def latest_responses(responses: DataFrame, method: str | None = None, variant: s
         df = df.filter(F.col("body").isNotNull())
     if where is not None:
         df = df.filter(where)
-    return pick_latest(df, ["url"], _order())
+    return pick_latest(df.select(*cols), ["url"], _order())
 
 
 def text_responses(responses: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def text_responses_full(responses: DataFrame) -> DataFrame:
 def header_values(responses: DataFrame, as_of=None) -> DataFrame:
     """Validated Last-Modified dates of each URL's latest HEAD exchange, before the age check."""
     skip = lower_path_ends_with(F.col("url"), HEADER_SKIP_SUFFIXES)
-    head = latest_responses(responses.filter(~skip), "HEAD")
+    head = latest_responses(responses.filter(~skip), "HEAD", cols=("url", "response_id", "fetched_at", "headers"))
     lm = F.try_element_at(F.col("headers"), F.lit("last-modified"))
     value = F.when(lm.isNotNull() & (lm != ""), lm).otherwise(
         F.try_element_at(F.col("headers"), F.lit("x-last-modified"))
@@ -96,6 +102,15 @@ def _ok_json(status: Column) -> Column:
     return status == 200
 
 
+def _json_object_get() -> Column:
+    """A cheap pre-filter: a 200 response whose body starts like a JSON object.
+
+    It runs before the latest exchange is chosen, so HTML pages and failed
+    requests never travel through that aggregation.
+    """
+    return (F.col("status") == 200) & F.ltrim(F.col("body")).startswith("{")
+
+
 def commit_dates(responses: DataFrame, as_of=None) -> DataFrame:
     """Newest commit date from stored commit-history API responses.
 
@@ -124,7 +139,7 @@ def commit_dates(responses: DataFrame, as_of=None) -> DataFrame:
 
 def cmr_revision_dates(responses: DataFrame, as_of=None) -> DataFrame:
     """``items[0].meta.revision-date`` of a collection-search record."""
-    latest = latest_responses(responses, "GET")
+    latest = latest_responses(responses, "GET", where=_json_object_get())
     v = json_object(F.col("body"))
     value = field(v, "$.items[0].meta['revision-date']")
     return (
@@ -136,7 +151,7 @@ def cmr_revision_dates(responses: DataFrame, as_of=None) -> DataFrame:
 
 def ckan_modified_dates(responses: DataFrame, as_of=None) -> DataFrame:
     """``result.metadata_modified`` of a package record whose ``success`` is exactly true."""
-    latest = latest_responses(responses, "GET")
+    latest = latest_responses(responses, "GET", where=_json_object_get())
     v = json_object(F.col("body"))
     success = F.try_variant_get(v, "$.success", "variant")
     ok = (variant_type(success) == "BOOLEAN") & F.coalesce(F.try_variant_get(v, "$.success", "boolean"), F.lit(False))
@@ -158,7 +173,7 @@ def nested_key_dates(responses: DataFrame, as_of=None, keys: tuple[str, ...] = N
     are tried in document order; each nested object's text is read the same
     way.  Only strict JSON objects count.
     """
-    latest = latest_responses(responses, "GET")
+    latest = latest_responses(responses, "GET", where=_json_object_get())
     body = F.col("body")
     strict_obj = F.when(variant_type(parse_json(body)) == "OBJECT", body)
     top = F.from_json(strict_obj, "map<string,string>", _STRICT)
@@ -191,7 +206,8 @@ LISTING_MDY_STAMP = r"(\d{1,2}/\d{1,2}/\d{4})\s+\d{1,2}:\d{2}"
 
 def listing_dates(responses: DataFrame, as_of=None, mdy: bool = False) -> DataFrame:
     """Latest valid stamp of a directory listing page (path ends with '/', body has 'Index of')."""
-    latest = latest_responses(responses.filter(url_path(F.col("url")).endswith("/")), "GET")
+    listing = (F.col("status") == 200) & F.col("body").contains("Index of")
+    latest = latest_responses(responses.filter(url_path(F.col("url")).endswith("/")), "GET", where=listing)
     stamps = F.regexp_extract_all(F.col("body"), F.lit(LISTING_ISO_STAMP), 1)
     if mdy:
         stamps = F.concat(stamps, F.regexp_extract_all(F.col("body"), F.lit(LISTING_MDY_STAMP), 1))
