@@ -45,7 +45,7 @@ def model_date_candidates(model_answers: DataFrame, as_of=None) -> DataFrame:
             F.col("key").alias("url"),
             "task",
             normalize_date(field(v, "$.date"), as_of).alias("date"),
-            F.coalesce(field(v, "$.source"), src_default).alias("source"),
+            F.when(has_field(v, "$.source"), field(v, "$.source")).otherwise(src_default).alias("source"),
             tier.cast("long").alias("tier"),
         )
         .filter(F.col("date").isNotNull())

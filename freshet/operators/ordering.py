@@ -1,9 +1,11 @@
 """Dense row numbering in a global order without a single-partition window.
 
 ``row_number()`` over an un-partitioned window moves every row into one task.
-Instead the rows are range-partitioned on the order keys, numbered inside each
-range, and shifted by the sizes of all earlier ranges.  Only the per-range
-counts (one row per partition) are combined on a small table.
+Instead the rows are range-partitioned on the order keys and sorted within
+each range; ``monotonically_increasing_id`` then carries (range, position)
+in one number.  The numbered rows are stored once, so the ids are fixed,
+and each row is shifted by the sizes of all earlier ranges, taken from a
+table with one row per range (its size is bounded by the partition count).
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOW_BITS = 33
+
 
 def _sort_cols(keys: list[Column | str]) -> list[Column]:
     out = []
@@ -19,23 +23,34 @@ def _sort_cols(keys: list[Column | str]) -> list[Column]:
     return out
 
 
-def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int | Column = 1,
+                 partitions: int | None = None) -> DataFrame:
     """Add ``out`` = start, start+1, ... in the order of ``keys`` (ties in any order)."""
+    from freshet.session import checkpoint_root
+
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     order = _sort_cols(keys)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_range", "_offset")
+    checkpoint_root(spark)
+    ranged = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright(F.col("_mid"), _LOW_BITS)
+    local = F.col("_mid") - F.shiftleft(part, _LOW_BITS)
+    counts = ranged.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_range",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.col("_offset") + F.col("_local") + start_col - 1).cast("long"))
-        .drop("_range", "_local", "_offset")
+        ranged.withColumn("_range", part).withColumn("_local", local)
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(out, (F.col("_offset") + F.col("_local") + start_col).cast("long"))
+        .drop("_range", "_local", "_offset", "_mid")
     )
 
 

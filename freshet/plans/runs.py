@@ -252,6 +252,7 @@ def legacy_run(spark: SparkSession, scanned: DataFrame, responses: DataFrame, mo
     if prior is None:
         prior = spark.createDataFrame([], "dataset_id string, " + ", ".join(f"{n} {t}" for n, t in S.SNAPSHOT_FIELDS))
     merged = H.upsert_snapshot(prior.select("dataset_id", *[n for n, _ in S.SNAPSHOT_FIELDS]), new)
+    merged = merged.filter(F.coalesce(F.col("dataset_id"), F.lit("")) != "")
     S.write_snapshot_json(merged, cfg.snapshot_path)
     snap = S.read_snapshot_json(spark, cfg.snapshot_path, "lines")
     return {
