@@ -217,22 +217,27 @@ def parse_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jsonld_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """First valid date in each page's JSON-LD blocks (block order, then dateModified, datePublished, dateCreated)."""
     return P.hits_of(_parsed(spark, folder), "h_jsonld", DEFAULT_AS_OF)
 
 
 def meta_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """First valid date among each page's meta tags, by a fixed name priority."""
     return P.hits_of(_parsed(spark, folder), "h_meta", DEFAULT_AS_OF)
 
 
 def flag_daily_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page belongs to an allow-listed daily feed that announces a daily cadence near the top."""
     return P.daily_flags(_parsed(spark, folder))
 
 
 def daily_title_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Release date written after the '(Daily) -' title marker of daily-cadence pages."""
     return P.hits_of(_parsed(spark, folder), "h_daily", DEFAULT_AS_OF, cadence=True)
 
 
 def body_text_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest old-enough date that follows an update phrase in each page's visible text, decoys dropped."""
     return P.hits_of(_parsed(spark, folder), "h_body", DEFAULT_AS_OF, cadence=True)
 
 
@@ -246,16 +251,19 @@ def page_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_sublinks(spark: SparkSession, folder: str) -> DataFrame:
+    """The six most promising same-host links of each page, scored by keywords and year paths."""
     return P.rank_sublinks(_parsed(spark, folder))
 
 
 def subpage_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """For pages without a date, the latest date among their ranked sub-pages (one hop)."""
     parsed = RN.stored(_parsed(spark, folder))
     dated = RN.stored(P.page_dates_of(parsed, DEFAULT_AS_OF))
     return P.subpage_dates(dated, P.rank_sublinks(parsed))
 
 
 def rendered_page_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates read from browser-rendered snapshots, else from a text-model answer about them (tier 4)."""
     resp = _responses(spark, folder)
     rendered = P.page_dates_of(P.parse_pages(P.rendered_pages(resp)), DEFAULT_AS_OF)
     answers = A.text_answer_dates(_t(spark, folder, "model_answers"), DEFAULT_AS_OF)
@@ -266,49 +274,60 @@ def rendered_page_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def header_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-Modified header date of each URL's latest HEAD exchange, when at least 14 days old."""
     return R.header_dates(_responses(spark, folder), DEFAULT_AS_OF)
 
 
 def commit_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest commit date of a repository path from stored commit-history API responses."""
     return R.commit_dates(_responses(spark, folder), DEFAULT_AS_OF)
 
 
 def cmr_revision_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Revision date of a climate-data collection record from stored collection-search responses."""
     return R.cmr_revision_dates(_responses(spark, folder), DEFAULT_AS_OF)
 
 
 def ckan_modified_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Metadata-modified date of a data-package record from stored package-show responses."""
     return R.ckan_modified_dates(_responses(spark, folder), DEFAULT_AS_OF)
 
 
 def nested_key_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """First valid update stamp under four key spellings in a JSON payload, top level then nested."""
     return R.nested_key_dates(_responses(spark, folder), DEFAULT_AS_OF)
 
 
 def listing_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest valid timestamp in a stored directory-listing page."""
     return R.listing_dates(_responses(spark, folder), DEFAULT_AS_OF)
 
 
 def redirect_header_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates for knowledge-base home pages from their stand-in query service's Last-Modified header."""
     resp = _responses(spark, folder)
     urls = resp.select("url").distinct()
     return RT.redirect_header_dates(urls, R.header_dates(resp, DEFAULT_AS_OF))
 
 
 def text_answer_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, old-enough dates from recorded text-model and browsing-model answers about pages."""
     return A.text_answer_dates(_t(spark, folder, "model_answers"), DEFAULT_AS_OF)
 
 
 def agent_answer_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated browser-agent answers: a strict ISO date or a bare year, per URL."""
     return A.agent_answer_dates(_t(spark, folder, "agent_answers"), DEFAULT_AS_OF)
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct date string found in recorded replies, read as a validated ISO date."""
     raw = A.reply_dates(_t(spark, folder, "model_answers"), _t(spark, folder, "agent_answers"))
     return A.normalize_dates(raw, DEFAULT_AS_OF)
 
 
 def recency_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Header and model date candidates that are old enough to trust, by evidence kind."""
     resp = _responses(spark, folder)
     hdr = R.header_values(resp, DEFAULT_AS_OF).select("url", F.lit("header").alias("kind"), "date")
     mdl = A.model_date_candidates(_t(spark, folder, "model_answers"), DEFAULT_AS_OF).select(
@@ -330,25 +349,30 @@ def _layouts(spark: SparkSession, folder: str):
 
 
 def detect_period_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Each data file's observation-period layout and column(s), chosen from its headers."""
     return _layouts(spark, folder)[2]
 
 
 def latest_wide_period(spark: SparkSession, folder: str) -> DataFrame:
+    """For years-as-headers files, the latest year header that holds any value."""
     cells, stats, lay = _layouts(spark, folder)
     return PE.latest_wide_period(stats, lay)
 
 
 def distinct_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-blank values of each single-period-column file's period column."""
     cells, stats, lay = _layouts(spark, folder)
     return PE.distinct_periods(cells, lay)
 
 
 def distinct_year_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct year-month values of each file with a year and a month column."""
     cells, stats, lay = _layouts(spark, folder)
     return PE.distinct_year_months(cells, lay)
 
 
 def latest_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The chronologically latest period value of each single or split layout file, as written."""
     cells, stats, lay = _layouts(spark, folder)
     return PE.latest_period(PE.period_values(cells, lay))
 
@@ -359,25 +383,30 @@ def _file_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_across_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest observation period over all files downloaded from each URL."""
     return PE.latest_across_files(_t(spark, folder, "downloads"), _file_results(spark, folder))
 
 
 def file_period_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per downloaded file: layout, latest period, its column and the validated period."""
     cells, stats, lay = _layouts(spark, folder)
     return PE.file_period_results(_t(spark, folder, "downloads"), lay, PE.file_latest(cells, stats, lay), DEFAULT_AS_OF)
 
 
 def match_ground_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled files' detected latest periods checked against the hand-entered values."""
     cells = _cells(spark, folder)
     return PE.match_ground_truth(cells, PE.header_stats(cells), _t(spark, folder, "period_labels"))
 
 
 def cap_distinct_values(spark: SparkSession, folder: str, cap: int = PE.DEFAULT_CAP) -> DataFrame:
+    """At most the 15,000 largest distinct period values per file, ranked (a model's input)."""
     cells, stats, lay = _layouts(spark, folder)
     return PE.cap_distinct_values(PE.period_values(cells, lay), cap)
 
 
 def preview_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's columns, inferred types and a head/tail sample of its first 200 rows."""
     cells = _cells(spark, folder)
     return PE.preview_files(cells, PE.header_stats(cells))
 
@@ -434,6 +463,7 @@ def _url_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_distinct_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity row and role with its URL's single live result."""
     return C.resolve_distinct_urls(_entities(spark, folder), _url_results(spark, folder))
 
 
@@ -442,6 +472,7 @@ def _evaluated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity row, the primary URL's result or the fallback's after a primary miss."""
     return _evaluated(spark, folder).select(
         "input_order", "provenance", "primary_url", "fallback_url", "url_used", "last_refresh_date", "date_found",
         "date_source", "tier_used", "tiers_attempted", "tier_failed_reason",
@@ -449,19 +480,23 @@ def entity_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explain_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """Verification text of handler hits, skipped URLs and misses."""
     return X.explain_direct(_live_detail(spark, folder))
 
 
 def explain_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered verification text of browser-agent and downloaded-file hits."""
     return X.explain_trace(_live_detail(spark, folder))
 
 
 def explain_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Verification text of entity rows whose primary URL missed."""
     return _evaluated(spark, folder).filter(F.col("fallback_state") != "primary_hit").select(
         "input_order", "verification_steps")
 
 
 def result_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity results in the fixed history layout, with serials, labels and explanations."""
     ents = E.assign_serials(_entities(spark, folder), 1)
     evaluated = RN.evaluate_entities(ents, _url_results(spark, folder))
     return RN.result_rows(evaluated, DEFAULT_RUN_TIMESTAMP)
@@ -517,46 +552,57 @@ def date_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Method label and one-sentence source summary of every history row."""
     return X.label_methods(_history(spark, folder))
 
 
 def log_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit-log location of every history row."""
     return X.log_paths(_history(spark, folder))
 
 
 def assemble_audit_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit-log text per history row from the run's attempt log lines."""
     return X.assemble_audit_logs(_history(spark, folder), _t(spark, folder, "attempt_logs"))
 
 
 def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: rows with a date, all rows and the floored percentage."""
     return H.coverage_summary(_history(spark, folder))
 
 
 def tier_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: rows per winning tier (null meaning no date)."""
     return H.tier_histogram(_history(spark, folder))
 
 
 def shared_date_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts of the latest run where many datasets share one date (a platform-wide stamp)."""
     return H.shared_date_audit(_history(spark, folder), latest_run(spark, folder))
 
 
 def recent_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 newest history rows."""
     return H.recent_results(_history(spark, folder))
 
 
 def latest_refresh_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset: latest run result and newest refresh date ever found."""
     return H.latest_refresh_per_dataset(_history(spark, folder))
 
 
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets whose reported date changed between consecutive runs."""
     return H.refresh_changes(_history(spark, folder))
 
 
 def host_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source host: rows, hits, hit rate and skipped rows."""
     return H.host_hit_rates(_history(spark, folder))
 
 
 def execution_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th-percentile seconds per evaluation, per tier."""
     return H.execution_time_quantiles(_history(spark, folder))
 
 
@@ -569,10 +615,12 @@ def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_prior_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids the latest run already wrote, with its highest serial (for resuming)."""
     return H.scan_prior_results(_history(spark, folder), latest_run(spark, folder))
 
 
 def misses_by_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the latest run that found no date, grouped by URL (for a retry)."""
     return H.misses_by_url(_history(spark, folder), latest_run(spark, folder))
 
 

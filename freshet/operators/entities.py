@@ -33,7 +33,7 @@ def usable_entities(sources: DataFrame, keep_raw: bool = False) -> DataFrame:
         .withColumn("primary_url", F.coalesce(F.get("source_candidates", 0), F.lit("")))
         .withColumn("fallback_url", F.coalesce(F.get("fallback_candidates", 0), F.lit("")))
     )
-    numbered = dense_number(df, ["provenance", "sourcedataurl", "provenance_url"], "input_order")
+    numbered = dense_number(df, ["provenance", "sourcedataurl", "provenance_url"], "input_order", spread_ties=True)
     cols = ENTITY_COLUMNS + (["sourcedataurl", "provenance_url"] if keep_raw else [])
     return numbered.select(*cols)
 

@@ -24,13 +24,22 @@ def _sort_cols(keys: list[Column | str]) -> list[Column]:
 
 
 def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int | Column = 1,
-                 partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = start, start+1, ... in the order of ``keys`` (ties in any order)."""
+                 partitions: int | None = None, spread_ties: bool = False) -> DataFrame:
+    """Add ``out`` = start, start+1, ... in the order of ``keys`` (ties in any order).
+
+    With ``spread_ties`` a random last sort key lets range partitioning split
+    a key (or a run of identical rows) that holds a large share of the data
+    over several tasks; the numbers are stored right after they are given,
+    so a retried task cannot change them.
+    """
     from freshet.session import checkpoint_root
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     order = _sort_cols(keys)
+    if spread_ties:
+        df = df.withColumn("_tie", F.rand(17))
+        order = order + [F.col("_tie")]
     checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -50,7 +59,7 @@ def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int |
         ranged.withColumn("_range", part).withColumn("_local", local)
         .join(F.broadcast(offsets), "_range")
         .withColumn(out, (F.col("_offset") + F.col("_local") + start_col).cast("long"))
-        .drop("_range", "_local", "_offset", "_mid")
+        .drop("_range", "_local", "_offset", "_mid", "_tie")
     )
 
 

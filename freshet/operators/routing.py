@@ -162,3 +162,20 @@ def redirect_header_dates(urls: DataFrame, header: DataFrame, rules: list[tuple[
         F.lit(1).cast("long").alias("tier"),
         F.lit("0").alias("tiers_attempted"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+def _vintage_sql() -> str:
+    from freshet.operators.entities import USABLE_ENTITIES_SQL
+
+    urls = ("SELECT DISTINCT u AS url FROM (SELECT unnest([primary_url, fallback_url]) AS u FROM ("
+            + USABLE_ENTITIES_SQL + ") e) x WHERE u <> ''")
+    return (
+        "SELECT url, year, 'url:tid-vintage-year' AS source FROM (SELECT url, regexp_extract(url, '"
+        + VINTAGE_PATTERN + "', 1) AS year FROM (" + urls + ") u) v "
+        "WHERE year <> '' AND CAST(year AS INTEGER) BETWEEN 2000 AND 2027"
+    )
+
+
+VINTAGE_YEARS_SQL = _vintage_sql()
