@@ -458,17 +458,19 @@ def legacy_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return C.legacy_cascade(urls, _responses(spark, folder), _t(spark, folder, "model_answers"), DEFAULT_AS_OF)
 
 
-def _url_results(spark: SparkSession, folder: str) -> DataFrame:
-    return RN.live_url_results(_entity_url_table(spark, folder), _evidence(spark, folder), DEFAULT_AS_OF)
+def _url_results(spark: SparkSession, folder: str, ents: DataFrame) -> DataFrame:
+    return RN.live_url_results(C.entity_urls(ents), _evidence(spark, folder), DEFAULT_AS_OF)
 
 
 def resolve_distinct_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity row and role with its URL's single live result."""
-    return C.resolve_distinct_urls(_entities(spark, folder), _url_results(spark, folder))
+    ents = _entities(spark, folder)
+    return C.resolve_distinct_urls(ents, _url_results(spark, folder, ents))
 
 
 def _evaluated(spark: SparkSession, folder: str) -> DataFrame:
-    return RN.evaluate_entities(_entities(spark, folder), _url_results(spark, folder))
+    ents = _entities(spark, folder)
+    return RN.evaluate_entities(ents, _url_results(spark, folder, ents))
 
 
 def entity_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,7 +500,7 @@ def explain_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def result_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Entity results in the fixed history layout, with serials, labels and explanations."""
     ents = E.assign_serials(_entities(spark, folder), 1)
-    evaluated = RN.evaluate_entities(ents, _url_results(spark, folder))
+    evaluated = RN.evaluate_entities(ents, _url_results(spark, folder, ents))
     return RN.result_rows(evaluated, DEFAULT_RUN_TIMESTAMP)
 
 

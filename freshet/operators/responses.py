@@ -103,12 +103,23 @@ def _ok_json(status: Column) -> Column:
 
 
 def _json_object_get() -> Column:
-    """A cheap pre-filter: a 200 response whose body starts like a JSON object.
+    """A cheap check: a 200 response whose body starts like a JSON object."""
+    return (F.col("status") == 200) & F.coalesce(F.ltrim(F.col("body")).startswith("{"), F.lit(False))
 
-    It runs before the latest exchange is chosen, so HTML pages and failed
-    requests never travel through that aggregation.
+
+def latest_passing(responses: DataFrame, method: str | None, check: Column,
+                   cols: tuple[str, ...] = ("url", "response_id", "status", "body")) -> DataFrame:
+    """Each URL's latest exchange, kept only when it passes ``check``.
+
+    The latest exchange is chosen on small rows (id, time and the check's
+    outcome), so bodies never travel through that aggregation; bodies are
+    then read only for the chosen exchanges that pass, by a semi-join on the
+    response id.
     """
-    return (F.col("status") == 200) & F.ltrim(F.col("body")).startswith("{")
+    base = responses if method is None else responses.filter(F.col("method") == method)
+    flagged = base.select("url", "response_id", "fetched_at", F.coalesce(check, F.lit(False)).alias("_ok"))
+    chosen = pick_latest(flagged, ["url"], _order()).filter(F.col("_ok")).select("response_id")
+    return base.filter(check).join(chosen, "response_id", "left_semi").select(*cols)
 
 
 def commit_dates(responses: DataFrame, as_of=None) -> DataFrame:
@@ -121,7 +132,7 @@ def commit_dates(responses: DataFrame, as_of=None) -> DataFrame:
     is_commits = url_path(F.col("url")).rlike(r"/repos/[^/]+/[^/]+/commits$") & F.col("url").rlike(
         r"[?&]path="
     )
-    latest = latest_responses(responses, where=is_commits)
+    latest = latest_passing(responses.filter(is_commits), None, F.col("status") == 200)
     v = parse_json(F.col("body"))
     first = F.when(variant_type(v) == "ARRAY", F.try_variant_get(v, "$[0]", "variant"))
     committer = field(first, "$.commit.committer.date")
@@ -139,7 +150,7 @@ def commit_dates(responses: DataFrame, as_of=None) -> DataFrame:
 
 def cmr_revision_dates(responses: DataFrame, as_of=None) -> DataFrame:
     """``items[0].meta.revision-date`` of a collection-search record."""
-    latest = latest_responses(responses, "GET", where=_json_object_get())
+    latest = latest_passing(responses, "GET", _json_object_get())
     v = json_object(F.col("body"))
     value = field(v, "$.items[0].meta['revision-date']")
     return (
@@ -151,7 +162,7 @@ def cmr_revision_dates(responses: DataFrame, as_of=None) -> DataFrame:
 
 def ckan_modified_dates(responses: DataFrame, as_of=None) -> DataFrame:
     """``result.metadata_modified`` of a package record whose ``success`` is exactly true."""
-    latest = latest_responses(responses, "GET", where=_json_object_get())
+    latest = latest_passing(responses, "GET", _json_object_get())
     v = json_object(F.col("body"))
     success = F.try_variant_get(v, "$.success", "variant")
     ok = (variant_type(success) == "BOOLEAN") & F.coalesce(F.try_variant_get(v, "$.success", "boolean"), F.lit(False))
@@ -173,7 +184,7 @@ def nested_key_dates(responses: DataFrame, as_of=None, keys: tuple[str, ...] = N
     are tried in document order; each nested object's text is read the same
     way.  Only strict JSON objects count.
     """
-    latest = latest_responses(responses, "GET", where=_json_object_get())
+    latest = latest_passing(responses, "GET", _json_object_get())
     body = F.col("body")
     strict_obj = F.when(variant_type(parse_json(body)) == "OBJECT", body)
     top = F.from_json(strict_obj, "map<string,string>", _STRICT)
@@ -207,7 +218,7 @@ LISTING_MDY_STAMP = r"(\d{1,2}/\d{1,2}/\d{4})\s+\d{1,2}:\d{2}"
 def listing_dates(responses: DataFrame, as_of=None, mdy: bool = False) -> DataFrame:
     """Latest valid stamp of a directory listing page (path ends with '/', body has 'Index of')."""
     listing = (F.col("status") == 200) & F.col("body").contains("Index of")
-    latest = latest_responses(responses.filter(url_path(F.col("url")).endswith("/")), "GET", where=listing)
+    latest = latest_passing(responses.filter(url_path(F.col("url")).endswith("/")), "GET", listing)
     stamps = F.regexp_extract_all(F.col("body"), F.lit(LISTING_ISO_STAMP), 1)
     if mdy:
         stamps = F.concat(stamps, F.regexp_extract_all(F.col("body"), F.lit(LISTING_MDY_STAMP), 1))
