@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.dates import as_date, validate_period
+from freshet.functions.dates import as_date, let, validate_period
 from freshet.functions.urls import DEFAULT_KG_SITE_HOST, is_catalog_url, is_site_home
 from freshet.operators import answers as A
 from freshet.operators import pages as P
@@ -319,65 +319,60 @@ def legacy_cascade(urls: DataFrame, responses: DataFrame, model_answers: DataFra
     skipped = F.col("skip").isNotNull()
     has_html = F.coalesce(F.col("has_html"), F.lit(False))
     nonempty = F.coalesce(F.col("html_nonempty"), F.lit(False))
-    # Each step: (reached, hit struct or null, tier number, attempted label).
-    redirect_hit = F.when(F.col("handler") == "kb_home", F.col("h_redirect"))
-    t12 = F.when(F.col("page_hit").isNotNull(), F.struct(F.col("page_hit.date").alias("date"), F.col("page_hit.source").alias("source"), F.lit(2).alias("tier"))) \
-        .when(~has_html & F.col("hdr").isNotNull(), F.struct(F.col("hdr.date").alias("date"), F.col("hdr.source").alias("source"), F.lit(1).alias("tier")))
+
+    def step(reached: Column, hit: Column, part: str, date: Column, source: Column, tier) -> Column:
+        tier_col = tier if isinstance(tier, Column) else F.lit(tier)
+        return F.struct(F.coalesce(reached, F.lit(False)).alias("r"), F.coalesce(hit, F.lit(False)).alias("h"),
+                        F.lit(part).alias("p"), date.cast("string").alias("d"), source.alias("s"),
+                        tier_col.cast("long").alias("t"))
+
+    page = F.col("page_hit").isNotNull()
+    header_counts = ~has_html & F.col("hdr").isNotNull()
+    # Tiers in the order they are tried; a step is listed when reached, the first hit wins.
     steps = [
-        (F.col("handler").isNotNull() & (F.col("handler") != "kb_home"),
-         F.struct(F.col("h_hit.date").alias("date"), F.col("h_hit.source").alias("source"), F.lit(0).alias("tier")),
-         F.col("h_hit").isNotNull(), "0"),
-        (F.col("handler") == "kb_home",
-         F.struct(redirect_hit["date"].alias("date"), redirect_hit["source"].alias("source"), F.lit(1).alias("tier")),
-         redirect_hit.isNotNull(), "0"),
+        step(F.col("handler").isNotNull() & (F.col("handler") != "kb_home"), F.col("h_hit").isNotNull(), "0",
+             _iso(F.col("h_hit.date")), F.col("h_hit.source"), 0),
+        step(F.col("handler") == "kb_home", F.col("h_redirect").isNotNull(), "0",
+             _iso(F.col("h_redirect.date")), F.col("h_redirect.source"), 1),
     ]
-    label = F.lit("")
-    result = F.lit(None).cast("struct<date:date,source:string,tier:int>")
-    done = F.lit(False)
-
-    def add(lbl: Column, part: str) -> Column:
-        return F.when(lbl == "", F.lit(part)).otherwise(F.concat(lbl, F.lit("," + part)))
-
-    for reached, hit, is_hit, part in steps:
-        go = ~done & F.coalesce(reached, F.lit(False))
-        label = F.when(go, add(label, part)).otherwise(label)
-        result = F.when(go & is_hit, hit).otherwise(result)
-        done = done | (go & is_hit)
     if tier_max >= 1:
-        go = ~done
-        label = F.when(go, add(label, "1,2")).otherwise(label)
-        result = F.when(go & t12.isNotNull(), t12).otherwise(result)
-        done = done | (go & t12.isNotNull())
-    later = []
+        steps.append(step(F.lit(True), page | header_counts, "1,2",
+                          _iso(F.when(page, F.col("page_hit.date")).otherwise(F.col("hdr.date"))),
+                          F.when(page, F.col("page_hit.source")).otherwise(F.col("hdr.source")),
+                          F.when(page, F.lit(2)).otherwise(F.lit(1))))
     if tier_max >= 3:
-        later.append((nonempty, F.col("m3"), 3, "3"))
+        steps.append(step(nonempty, F.col("m3").isNotNull(), "3", _iso(F.col("m3.date")), F.col("m3.source"), 3))
     if tier_max >= 4:
-        later.append((F.lit(True), F.col("r4"), 4, "4"))
+        steps.append(step(F.lit(True), F.col("r4").isNotNull(), "4", _iso(F.col("r4.date")), F.col("r4.source"), 4))
     if tier_max >= 5:
-        later.append((F.lit(True), F.col("m5"), 5, "5"))
-        later.append((F.lit(True), F.col("v0"), 0, "0"))
-    for reached, hit, tier_no, part in later:
-        go = ~done & reached
-        struct_hit = F.struct(
-            (hit["date"].cast("date") if tier_no else F.lit(None).cast("date")).alias("date"),
-            hit["source"].alias("source"), F.lit(tier_no).alias("tier"),
-        )
-        label = F.when(go & (F.lit(tier_no != 0) | hit.isNotNull()), add(label, part)).otherwise(label)
-        result = F.when(go & hit.isNotNull(), struct_hit).otherwise(result)
-        done = done | (go & hit.isNotNull())
-    vintage_won = F.col("v0").isNotNull() & (result["tier"] == 0) & (result["source"] == RT.SOURCE_VINTAGE)
-    date_text = F.when(vintage_won, F.col("v0.date")).otherwise(_iso(result["date"]))
-    tiers = F.when(skipped, F.lit("")).otherwise(label)
+        steps.append(step(F.lit(True), F.col("m5").isNotNull(), "5", _iso(F.col("m5.date")), F.col("m5.source"), 5))
+        steps.append(step(F.col("v0").isNotNull(), F.col("v0").isNotNull(), "0", F.col("v0.date"),
+                          F.col("v0.source"), 0))
+
+    def decide(arr: Column) -> Column:
+        indexed = F.transform(arr, lambda x, i: F.struct(i.alias("i"), x.alias("x")))
+
+        def with_winner(w: Column) -> Column:
+            upto = F.coalesce(w["i"], F.lit(1 << 20))
+            tried = F.filter(indexed, lambda e: e["x"]["r"] & (e["i"] <= upto))
+            label = F.array_join(F.transform(tried, lambda e: e["x"]["p"]), ",")
+            return F.struct(w["x"]["d"].alias("date"), w["x"]["s"].alias("source"), w["x"]["t"].alias("tier"),
+                            label.alias("tiers"))
+
+        return let(F.get(F.filter(indexed, lambda e: e["x"]["r"] & e["x"]["h"]), 0), with_winner)
+
+    j = j.withColumn("_res", let(F.array(*steps), decide))
+    tiers = F.when(skipped, F.lit("")).otherwise(F.col("_res.tiers"))
     reason = (
         F.when(F.col("skip") == "catalog", F.lit(CATALOG_REASON))
         .when(F.col("skip") == "untrackable", F.lit(UNTRACKABLE_REASON))
-        .when(result.isNull(), _miss_reason(tiers))
+        .when(F.col("_res.tier").isNull(), _miss_reason(tiers))
     )
     return j.select(
         "url",
-        F.when(~skipped, date_text).alias("date"),
-        F.when(~skipped, result["source"]).alias("source"),
-        F.when(~skipped, result["tier"]).cast("long").alias("tier"),
+        F.when(~skipped, F.col("_res.date")).alias("date"),
+        F.when(~skipped, F.col("_res.source")).alias("source"),
+        F.when(~skipped, F.col("_res.tier")).cast("long").alias("tier"),
         tiers.alias("tiers_attempted"),
         reason.alias("reason"),
     )
