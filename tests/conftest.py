@@ -29,15 +29,24 @@ def sf(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf):
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in ("graph_edges", "graph_nodes", "responses", "run_history", "attempt_logs", "catalog_entries",
                  "agent_answers", "model_answers", "downloads", "file_cells", "period_labels", "triple_exports"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf):
+    return duck_over(sf)
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
+
+
 def rows(df):
     return [tuple(r) for r in df.collect()]
