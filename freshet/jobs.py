@@ -344,8 +344,8 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layouts(spark: SparkSession, folder: str):
     cells = _cells(spark, folder)
-    stats = PE.header_stats(cells)
-    return cells, stats, PE.detect_period_layout(stats)
+    stats, layouts = PE.stored_layouts(cells)
+    return cells, stats, layouts
 
 
 def detect_period_layout(spark: SparkSession, folder: str) -> DataFrame:

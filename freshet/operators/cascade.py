@@ -56,8 +56,7 @@ def skip_flags(urls: DataFrame, kg_host: str = DEFAULT_KG_SITE_HOST) -> DataFram
 
 def file_results(cells: DataFrame, as_of=None) -> DataFrame:
     """Per file with cells: its latest period, column and validated date (null when invalid)."""
-    stats = PE.header_stats(cells)
-    layouts = PE.detect_period_layout(stats)
+    stats, layouts = PE.stored_layouts(cells)
     latest = PE.file_latest(cells, stats, layouts)
     return latest.select(
         "file_id", "latest", "column_used",

@@ -100,6 +100,19 @@ def choose_layout(headers: Column, excluded: Column | None = None) -> Column:
     return F.struct(strategy.alias("strategy"), columns.alias("columns"))
 
 
+def stored_layouts(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Header statistics and layouts of every file, each stored once.
+
+    Both tables have one row per file header or per file, however many cells
+    the files hold, and every later step reads them several times, so they
+    are written to the checkpoint folder instead of re-aggregating the cells.
+    """
+    checkpoint_root(cells.sparkSession)
+    stats = header_stats(cells).checkpoint(eager=True)
+    layouts = detect_period_layout(stats).checkpoint(eager=True)
+    return stats, layouts
+
+
 def detect_period_layout(headers: DataFrame) -> DataFrame:
     """``(file_id, strategy, columns)`` for every file with cells."""
     lay = header_lists(headers).select("file_id", choose_layout(F.col("headers")).alias("l"))

@@ -170,9 +170,9 @@ def live_run(spark: SparkSession, entities: DataFrame, ev: Evidence, cfg: LiveRu
     """
     S.evolve_history_schema(spark, cfg.history_table, cfg.history_location)
     chosen, start = select_for_run(spark, entities, cfg)
-    chosen = stored(E.assign_serials(chosen, start))
+    chosen = E.assign_serials(chosen, start)
     results = live_url_results(C.entity_urls(chosen), ev, cfg.as_of, cfg.hosts, cfg.kg_host)
-    evaluated = run_log_text(evaluate_entities(chosen, results))
+    evaluated = stored(run_log_text(evaluate_entities(chosen, results)))
     rows = result_rows(evaluated, cfg.run_timestamp)
     logs = evaluated.select(
         F.lit(cfg.run_timestamp).cast("timestamp").alias("run_timestamp"), "serial_no",
@@ -181,7 +181,7 @@ def live_run(spark: SparkSession, entities: DataFrame, ev: Evidence, cfg: LiveRu
         "log_text",
     )
     uris = S.write_audit_logs(logs, cfg.log_root).select("serial_no", "log_uri")
-    final = stored(rows.join(uris, "serial_no", "left").withColumn("log_uri", F.coalesce(F.col("log_uri"), F.lit(""))))
+    final = rows.join(uris, "serial_no", "left").withColumn("log_uri", F.coalesce(F.col("log_uri"), F.lit("")))
     S.append_history(spark, final, cfg.history_table, cfg.history_location)
     if cfg.csv_path:
         S.write_results_csv(final, cfg.csv_path, append=cfg.resume)
