@@ -22,7 +22,7 @@ CATALOG_MARKERS = ("category=", "/browse", "/search")
 HTTPS_REWRITE_PREFIXES = ("http://www.fbi.gov", "http://fbi.gov")
 
 #: Host of the catalog's own knowledge-graph site; its bare home page carries
-#: no refresh signal.  The public reference value is ``datacommons.org``.
+#: no refresh signal.  A deployment passes its real host.
 DEFAULT_KG_SITE_HOST = "kgsite.example"
 
 
