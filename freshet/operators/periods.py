@@ -371,3 +371,60 @@ def verify_chosen_values(max_answers: DataFrame, cells: DataFrame) -> DataFrame:
 def validated_file_dates(across: DataFrame, as_of=None) -> DataFrame:
     """``latest_across_files`` rows whose latest period passes ``validate_period``."""
     return across.withColumn("date", validate_period(F.col("latest"), as_of)).filter(F.col("date").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_SQL_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
+
+
+def _sql_trim(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _SQL_WS + "+|" + _SQL_WS + "+$', '', 'g')"
+
+
+_PREF_RANK = "CASE folded " + " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(PREFERRED)) + " END"
+
+LAYOUTS_SQL = (
+    "WITH h AS (SELECT DISTINCT file_id, col_pos, col_name FROM file_cells), "
+    "f AS (SELECT *, regexp_replace(lower(col_name), '[ _]', '', 'g') AS folded, "
+    "regexp_matches(" + _sql_trim("col_name") + ", '^(19|20)[0-9]{2}([Qq][0-9]|-[0-9]{1,2})?$') AS yearlike FROM h), "
+    "a AS (SELECT *, " + _PREF_RANK + " AS pref FROM f WHERE folded NOT IN ("
+    + ", ".join(f"'{n}'" for n in NEVER) + ")), "
+    "per AS (SELECT file_id, "
+    "list(col_name ORDER BY col_pos, col_name) FILTER (WHERE yearlike) AS years, "
+    "arg_min(col_name, col_pos) FILTER (WHERE folded = 'year') AS ycol, "
+    "arg_min(col_name, col_pos) FILTER (WHERE folded = 'month') AS mcol, "
+    "arg_min(col_name, pref * 100000 + col_pos) FILTER (WHERE pref IS NOT NULL) AS preferred "
+    "FROM a GROUP BY file_id), "
+    "files AS (SELECT DISTINCT file_id FROM file_cells) "
+    "SELECT files.file_id, "
+    "CASE WHEN len(coalesce(years, [])) >= 2 THEN 'wide' WHEN ycol IS NOT NULL AND mcol IS NOT NULL THEN 'split' "
+    "WHEN preferred IS NOT NULL THEN 'single' WHEN len(coalesce(years, [])) = 1 THEN 'wide' "
+    "ELSE 'not_possible' END AS strategy, "
+    "CASE WHEN len(coalesce(years, [])) >= 2 THEN years WHEN ycol IS NOT NULL AND mcol IS NOT NULL THEN [ycol, mcol] "
+    "WHEN preferred IS NOT NULL THEN [preferred] WHEN len(coalesce(years, [])) = 1 THEN years "
+    "ELSE CAST([] AS VARCHAR[]) END AS columns "
+    "FROM files LEFT JOIN per ON files.file_id = per.file_id"
+)
+
+DETECT_PERIOD_LAYOUT_SQL = LAYOUTS_SQL
+
+DISTINCT_PERIODS_SQL = (
+    "WITH l AS (" + LAYOUTS_SQL + "), s AS (SELECT file_id, columns[1] AS column_name FROM l WHERE strategy = 'single') "
+    "SELECT DISTINCT s.file_id, s.column_name, " + _sql_trim("c.value") + " AS value "
+    "FROM s JOIN file_cells c ON c.file_id = s.file_id AND c.col_name = s.column_name "
+    "WHERE c.value IS NOT NULL AND " + _sql_trim("c.value") + " <> ''"
+)
+
+DISTINCT_YEAR_MONTHS_SQL = (
+    "WITH l AS (" + LAYOUTS_SQL + "), s AS (SELECT file_id, columns[1] AS ycol, columns[2] AS mcol FROM l "
+    "WHERE strategy = 'split'), "
+    "r AS (SELECT s.file_id, s.ycol, s.mcol, c.row_id, "
+    "max(" + _sql_trim("c.value") + ") FILTER (WHERE c.col_name = s.ycol) AS y, "
+    "max(" + _sql_trim("c.value") + ") FILTER (WHERE c.col_name = s.mcol) AS m "
+    "FROM s JOIN file_cells c ON c.file_id = s.file_id AND (c.col_name = s.ycol OR c.col_name = s.mcol) "
+    "GROUP BY s.file_id, s.ycol, s.mcol, c.row_id) "
+    "SELECT DISTINCT file_id, ycol || '+' || mcol AS column_used, "
+    "CASE WHEN m IS NOT NULL AND m <> '' AND lower(m) NOT IN ('nan', 'none') THEN y || '-' || m ELSE y END AS value "
+    "FROM r WHERE y IS NOT NULL AND y <> '' AND lower(y) NOT IN ('nan', 'none')"
+)
