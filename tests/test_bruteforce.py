@@ -128,3 +128,130 @@ def test_header_values_brute_force(spark, sf):
     want = {r["url"]: py_normalize(r["v"]) for r in raw if py_normalize(r["v"]) is not None}
     skipped = {u for u in want if re.search(r"(?i)\.(pdf|xlsx|xls)$", re.split(r"[?#]", u.split("://", 1)[-1], maxsplit=1)[0])}
     assert got == {u: d for u, d in want.items() if u not in skipped}
+
+
+_MONTHS = {m: i + 1 for i, m in enumerate(
+    ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+     "november", "december"])}
+_MONTHS.update({m[:3]: i for m, i in list(_MONTHS.items())})
+_MONTHS["sept"] = 9
+
+
+def py_period_key(raw: str):
+    s = raw.strip()
+    try:
+        if re.fullmatch(r"\d{4}", s):
+            return (dt.date(int(s), 1, 1), 0, raw)
+        m = re.fullmatch(r"(?i)fy(\d{4})", s)
+        if m:
+            return (dt.date(int(m.group(1)), 1, 1), 0, raw)
+        m = re.fullmatch(r"(?i)(\d{4})q([1-4])", s)
+        if m:
+            return (dt.date(int(m.group(1)), (int(m.group(2)) - 1) * 3 + 1, 1), 1, raw)
+        m = re.fullmatch(r"(\d{4})-(\d{1,2})", s)
+        if m:
+            return (dt.date(int(m.group(1)), int(m.group(2)), 1), 2, raw)
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", s)
+        if m:
+            return (dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))), 3, raw)
+        m = re.fullmatch(r"([A-Za-z]+)\s+(\d{4})", s)
+        if m and m.group(1).lower() in _MONTHS:
+            return (dt.date(int(m.group(2)), _MONTHS[m.group(1).lower()], 1), 2, raw)
+    except ValueError:
+        return None
+    return None
+
+
+def test_latest_period_brute_force(spark, data_root):
+    for folder in _folders(data_root):
+        values = [(r["file_id"], r["value"]) for r in jobs.distinct_periods(spark, folder).collect()]
+        values += [(r["file_id"], r["value"]) for r in jobs.distinct_year_months(spark, folder).collect()]
+        best = {}
+        for fid, v in values:
+            k = py_period_key(v)
+            if k is not None and (fid not in best or k > best[fid]):
+                best[fid] = k
+        got = {r["file_id"]: r["latest"] for r in jobs.latest_period(spark, folder).collect()}
+        assert got == {fid: k[2] for fid, k in best.items()}
+
+
+def test_latest_wide_period_brute_force(spark, data_root):
+    for folder in _folders(data_root):
+        layouts = {r["file_id"]: list(r["columns"]) for r in jobs.detect_period_layout(spark, folder).collect()
+                   if r["strategy"] == "wide"}
+        cells = spark.read.parquet(os.path.join(folder, "file_cells.parquet"))
+        populated = {(r["file_id"], r["col_name"]) for r in cells.collect()
+                     if r["value"] is not None and r["value"].strip() != "" and r["file_id"] in layouts}
+        want = {}
+        for fid, cols in layouts.items():
+            keys = [py_period_key(c) for c in cols if (fid, c) in populated]
+            keys = [k for k in keys if k is not None]
+            if keys:
+                want[fid] = max(keys)[2]
+        got = {r["file_id"]: r["latest"] for r in jobs.latest_wide_period(spark, folder).collect()}
+        assert got == want
+
+
+def _strip_fences(raw: str) -> str:
+    s = raw.strip()
+    s = re.sub(r"(?m)^```(?:json)?|```$", "", s)
+    return s.strip()
+
+
+def py_agent_date(raw: str, as_of: dt.date = AS_OF):
+    import json
+
+    try:
+        obj = json.loads(_strip_fences(raw))
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or not isinstance(obj.get("date"), str):
+        return None
+    v = obj["date"].strip()
+    if v.upper() in ("", "NULL", "NONE", "N/A"):
+        return None
+    if re.fullmatch(r"\d{4}", v):
+        return (v, obj.get("source", "computer-use")) if 2000 <= int(v) <= as_of.year + 1 else None
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", v):
+        return None
+    try:
+        d = dt.date.fromisoformat(v)
+    except ValueError:
+        return None
+    return (v, obj.get("source", "computer-use")) if FLOOR <= d <= as_of else None
+
+
+def test_agent_answer_dates_brute_force(spark, data_root):
+    for folder in _folders(data_root):
+        rows = spark.read.parquet(os.path.join(folder, "agent_answers.parquet")).select(
+            "url", "raw_reply", "answered_at").collect()
+        latest = {}
+        for r in rows:
+            if r["raw_reply"] is None:
+                continue
+            key = (r["answered_at"], _neg(r["raw_reply"]))
+            if r["url"] not in latest or key > latest[r["url"]][0]:
+                latest[r["url"]] = (key, r["raw_reply"])
+        want = {}
+        for url, (_, raw) in latest.items():
+            got = py_agent_date(raw)
+            if got is not None:
+                want[url] = got
+        got = {r["url"]: (r["date"], r["source"]) for r in jobs.agent_answer_dates(spark, folder).collect()}
+        assert got == want
+
+
+class _neg:
+    """Reverse ordering for a string, so the smallest reply wins ties on time."""
+
+    def __init__(self, s: str):
+        self.s = s
+
+    def __lt__(self, other):
+        return self.s > other.s
+
+    def __gt__(self, other):
+        return self.s < other.s
+
+    def __eq__(self, other):
+        return self.s == other.s
