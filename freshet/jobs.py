@@ -714,7 +714,8 @@ def live_freshness_run(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_freshness_run(spark: SparkSession, folder: str) -> DataFrame:
     """A full legacy run over the flat catalog: the keyed snapshot, read back."""
     cfg = RN.LegacyRunConfig(snapshot_path=fresh_dir(spark, "legacy-snapshot"),
-                             report_path=fresh_dir(spark, "legacy-report"), as_of=DEFAULT_AS_OF)
+                             report_path=fresh_dir(spark, "legacy-report"),
+                             summary_path=fresh_dir(spark, "legacy-summary"), as_of=DEFAULT_AS_OF)
     out = RN.legacy_run(spark, _catalog(spark, folder), _responses(spark, folder), _t(spark, folder, "model_answers"), cfg)
     return out["snapshot"]
 

@@ -213,6 +213,7 @@ def triple_entities(scanned: DataFrame) -> DataFrame:
 class LegacyRunConfig:
     snapshot_path: str
     report_path: str | None = None
+    summary_path: str | None = None
     as_of: dt.date | None = None
     tier_max: int = 5
     prior_snapshot: DataFrame | None = None
@@ -255,12 +256,12 @@ def legacy_run(spark: SparkSession, scanned: DataFrame, responses: DataFrame, mo
     merged = merged.filter(F.coalesce(F.col("dataset_id"), F.lit("")) != "")
     S.write_snapshot_json(merged, cfg.snapshot_path)
     snap = S.read_snapshot_json(spark, cfg.snapshot_path, "lines")
-    return {
-        "snapshot": snap,
-        "report": report,
-        "coverage": snapshot_coverage(snap),
-        "tiers": snap.groupBy("tier_used").agg(F.count(F.lit(1)).alias("n")),
-    }
+    coverage = snapshot_coverage(snap)
+    tiers = snap.groupBy("tier_used").agg(F.count(F.lit(1)).alias("n"))
+    if cfg.summary_path:
+        coverage.write.mode("overwrite").json(cfg.summary_path + "/coverage")
+        tiers.write.mode("overwrite").json(cfg.summary_path + "/tiers")
+    return {"snapshot": snap, "report": report, "coverage": coverage, "tiers": tiers}
 
 
 def snapshot_coverage(snap: DataFrame) -> DataFrame:
@@ -317,7 +318,9 @@ def backfill_run(spark: SparkSession, snapshot: DataFrame, agent_answers: DataFr
               "date_found boolean, tiers_attempted string, tier_failed_reason string, tier1_steps_used bigint, "
               "tier1_error string")
     back = spark.read.schema(schema).json(out_path)
-    return {"snapshot": back, "coverage": snapshot_coverage(back)}
+    coverage = snapshot_coverage(back)
+    coverage.write.mode("overwrite").json(out_path.rstrip("/") + "-coverage")
+    return {"snapshot": back, "coverage": coverage}
 
 
 # ---------------------------------------------------------------- text answers (re-exported for runs)
