@@ -255,3 +255,42 @@ class _neg:
 
     def __eq__(self, other):
         return self.s == other.s
+
+
+_ALLOW = ("federalreserve.gov/releases/h15", "federalreserve.gov/datadownload/choose.aspx?rel=h15",
+          "reservebank.example/releases/h15")
+
+
+def test_text_answer_dates_brute_force(spark, data_root):
+    import json
+
+    defaults = {"page_date": ("text-model", 3), "browse_date": ("browsing-model", 5)}
+    for folder in _folders(data_root):
+        rows = spark.read.parquet(os.path.join(folder, "model_answers.parquet")).collect()
+        latest = {}
+        for r in rows:
+            if r["task"] not in defaults or r["raw_reply"] is None:
+                continue
+            k = (r["key"], r["task"])
+            order = (r["answered_at"], _neg(r["raw_reply"]))
+            if k not in latest or order > latest[k][0]:
+                latest[k] = (order, r["raw_reply"])
+        want = {}
+        for (url, task), (_, raw) in latest.items():
+            try:
+                obj = json.loads(_strip_fences(raw))
+            except ValueError:
+                continue
+            if not isinstance(obj, dict):
+                continue
+            value = obj.get("date")
+            d = py_normalize(value) if isinstance(value, str) else None
+            if d is None:
+                continue
+            if (AS_OF - d).days < 7 and not any(a in url.lower() for a in _ALLOW):
+                continue
+            source = obj["source"] if "source" in obj else defaults[task][0]
+            want[(url, task)] = (d, source, defaults[task][1])
+        got = {(r["url"], r["task"]): (r["date"], r["source"], r["tier"])
+               for r in jobs.text_answer_dates(spark, folder).collect()}
+        assert got == want
