@@ -150,7 +150,7 @@ def flag_untrackable_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entity_url_table(spark: SparkSession, folder: str) -> DataFrame:
-    return C.entity_urls(_entities(spark, folder))
+    return E.entity_url_set(_sources(spark, folder))
 
 
 def route_urls(spark: SparkSession, folder: str) -> DataFrame:

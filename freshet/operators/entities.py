@@ -25,7 +25,15 @@ def usable_entities(sources: DataFrame, keep_raw: bool = False) -> DataFrame:
     rows from 1 by (provenance, sourcedataurl, provenance_url), nulls first.
     ``keep_raw`` keeps the raw ``sourcedataurl`` and ``provenance_url``.
     """
-    df = (
+    df = usable_rows(sources)
+    numbered = dense_number(df, ["provenance", "sourcedataurl", "provenance_url"], "input_order", spread_ties=True)
+    cols = ENTITY_COLUMNS + (["sourcedataurl", "provenance_url"] if keep_raw else [])
+    return numbered.select(*cols)
+
+
+def usable_rows(sources: DataFrame) -> DataFrame:
+    """Kept graph source rows with their candidate lists and first URLs, not yet numbered."""
+    return (
         sources.withColumn("source_candidates", url_candidates(F.col("sourcedataurl")))
         .withColumn("fallback_candidates", url_candidates(F.col("provenance_url")))
         .filter(F.col("provenance").isNotNull() & (F.col("provenance") != ""))
@@ -33,9 +41,16 @@ def usable_entities(sources: DataFrame, keep_raw: bool = False) -> DataFrame:
         .withColumn("primary_url", F.coalesce(F.get("source_candidates", 0), F.lit("")))
         .withColumn("fallback_url", F.coalesce(F.get("fallback_candidates", 0), F.lit("")))
     )
-    numbered = dense_number(df, ["provenance", "sourcedataurl", "provenance_url"], "input_order", spread_ties=True)
-    cols = ENTITY_COLUMNS + (["sourcedataurl", "provenance_url"] if keep_raw else [])
-    return numbered.select(*cols)
+
+
+def entity_url_set(sources: DataFrame) -> DataFrame:
+    """The distinct non-empty primary and fallback URLs of the kept source rows.
+
+    The same set as the URLs of ``usable_entities``, without numbering the rows.
+    """
+    rows = usable_rows(sources)
+    both = rows.select(F.explode(F.array("primary_url", "fallback_url")).alias("url"))
+    return both.filter(F.col("url") != "").distinct()
 
 
 def select_entities(entities: DataFrame, ids) -> DataFrame:
