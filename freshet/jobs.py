@@ -540,7 +540,8 @@ def date_candidates(spark: SparkSession, folder: str) -> DataFrame:
         part(R.header_dates(resp, hi), "header"),
         part(R.api_dates(resp, hi), "api"),
         vint,
-        part(A.text_answer_dates(_t(spark, folder, "model_answers"), hi).select("url", "date", "source"), "model"),
+        part(A.text_answer_dates(_t(spark, folder, "model_answers"), hi).groupBy("url", "source")
+             .agg(F.min_by("date", "tier").alias("date")), "model"),
         part(A.agent_answer_dates(_t(spark, folder, "agent_answers"), hi), "agent"),
         file_rows,
     ]
