@@ -186,7 +186,7 @@ def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     """Skipped catalog URLs with the ids using them, written as JSON and read back."""
     rep = E.catalog_report(E.ids_by_url(_catalog(spark, folder)))
     path = fresh_dir(spark, "catalog-report")
-    rep.write.mode("overwrite").json(path)
+    rep.write.mode("errorifexists").json(path)
     return spark.read.schema("url string, dataset_ids array<string>").json(path)
 
 
@@ -612,7 +612,7 @@ def execution_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history without retried copies, written to a new location and read back."""
     path = fresh_dir(spark, "history-deduped")
-    H.dedupe_history(_history(spark, folder)).write.mode("overwrite").parquet(path)
+    H.dedupe_history(_history(spark, folder)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("provenance", "run_timestamp", "serial_no", "last_refresh_date",
                                            "date_found", "tier_used")
 

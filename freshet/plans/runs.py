@@ -233,7 +233,7 @@ def legacy_run(spark: SparkSession, scanned: DataFrame, responses: DataFrame, mo
     by_url = E.ids_by_url(scanned)
     report = E.catalog_report(by_url)
     if cfg.report_path:
-        report.write.mode("overwrite").json(cfg.report_path)
+        report.write.mode("errorifexists").json(cfg.report_path)
     urls = scanned.select("url").distinct().filter(~is_catalog_url(F.col("url")))
     if cfg.prior_history is not None and cfg.prior_run is not None:
         urls = H.resume_urls(urls, cfg.prior_history, cfg.prior_run)
@@ -259,8 +259,8 @@ def legacy_run(spark: SparkSession, scanned: DataFrame, responses: DataFrame, mo
     coverage = snapshot_coverage(snap)
     tiers = snap.groupBy("tier_used").agg(F.count(F.lit(1)).alias("n"))
     if cfg.summary_path:
-        coverage.write.mode("overwrite").json(cfg.summary_path + "/coverage")
-        tiers.write.mode("overwrite").json(cfg.summary_path + "/tiers")
+        coverage.write.mode("errorifexists").json(cfg.summary_path + "/coverage")
+        tiers.write.mode("errorifexists").json(cfg.summary_path + "/tiers")
     return {"snapshot": snap, "report": report, "coverage": coverage, "tiers": tiers}
 
 
@@ -313,13 +313,13 @@ def backfill_run(spark: SparkSession, snapshot: DataFrame, agent_answers: DataFr
         "dataset_id", F.col("url_used").alias("url"), "last_refresh_date", "date_source", "tier_used", "date_found",
         "tiers_attempted", "tier_failed_reason", "tier1_steps_used", "tier1_error",
     )
-    merged.write.mode("overwrite").json(out_path)
+    merged.write.mode("errorifexists").json(out_path)
     schema = ("dataset_id string, url string, last_refresh_date string, date_source string, tier_used bigint, "
               "date_found boolean, tiers_attempted string, tier_failed_reason string, tier1_steps_used bigint, "
               "tier1_error string")
     back = spark.read.schema(schema).json(out_path)
     coverage = snapshot_coverage(back)
-    coverage.write.mode("overwrite").json(out_path.rstrip("/") + "-coverage")
+    coverage.write.mode("errorifexists").json(out_path.rstrip("/") + "-coverage")
     return {"snapshot": back, "coverage": coverage}
 
 
