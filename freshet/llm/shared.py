@@ -55,8 +55,6 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if held is None else pa.concat_tables([held, table])
-        if not table.num_rows:
-            continue
         starts = _run_starts(table, keys)
         last = int(starts[-1])
         yield from _cut(table, starts)
