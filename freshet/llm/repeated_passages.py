@@ -28,8 +28,9 @@ GRAM = 64
 _PLACE_BITS = MOST_BYTES.bit_length()
 #: Bytes of text in a shard, on average.
 SHARD_BYTES = 1_500_000
-#: An anchor with more different pieces has its strings counted by their hashes, over all tasks.
-SHARD_PIECES = 1_000
+#: Different pieces of one anchor that still make a shard of ordinary size, at some 600 bytes each.
+#: An anchor with more has its strings counted by their hashes, over all tasks.
+SHARD_PIECES = 4_096
 
 _ROW = "_doc long, _check long"
 #: A text's row: its id, and a hash that tells rows with one id apart.
