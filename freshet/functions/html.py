@@ -31,8 +31,10 @@ class _Splitter(HTMLParser):
         self._hidden: list[str] = []
         self._ld: list[str] | None = None
         self._open_links: list[list[str]] = []
+        self._node: list[str] = []
 
     def handle_starttag(self, tag, attrs):
+        self.end_node()
         tag = tag.lower()
         a = {}
         for k, v in attrs:
@@ -57,6 +59,7 @@ class _Splitter(HTMLParser):
             self._open_links.pop()
 
     def handle_endtag(self, tag):
+        self.end_node()
         tag = tag.lower()
         if tag == "a" and self._open_links:
             self._open_links.pop()
@@ -71,8 +74,18 @@ class _Splitter(HTMLParser):
     def handle_data(self, data):
         if self._ld is not None:
             self._ld.append(data)
-            return
-        s = data.strip()
+        else:
+            self._node.append(data)
+
+    def handle_comment(self, data):
+        self.end_node()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
+    def end_node(self) -> None:
+        """Close the current text node; the parser may hand one over in several parts."""
+        s = "".join(self._node).strip()
+        self._node = []
         if not s:
             return
         if not any(t in ("script", "style") for t in self._hidden):
@@ -89,6 +102,7 @@ def split_page(html: str | None, page_url: str | None) -> dict:
         try:
             p.feed(html)
             p.close()
+            p.end_node()
         except Exception:
             pass
     if p._ld is not None:

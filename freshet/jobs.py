@@ -729,21 +729,27 @@ def backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     return out["snapshot"]
 
 
-def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+def _saved(df: DataFrame, label: str) -> DataFrame:
+    """Answers from outside, written before anything reads them, so that none is asked for twice."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fetch_responses(spark: SparkSession, folder: str, transport: N.Transport = N.offline_transport) -> DataFrame:
     """Stored and newly fetched exchanges for every entity URL (HEAD and GET).
 
-    Requests already stored are not repeated; the rest go through the
-    configured transport (offline here, so they come back as failures).
+    Requests already stored are not repeated; the rest go through the given
+    transport.  Without one they come back as failures.
     """
     urls = _entity_url_table(spark, folder)
     reqs = urls.select("url", F.explode(F.array(F.lit("HEAD"), F.lit("GET"))).alias("method"))
     stored = _responses(spark, folder)
     have = stored.join(reqs, ["url", "method"], "left_semi")
-    new = N.fetch_responses(reqs, stored)
-    return have.unionByName(new)
+    return have.unionByName(_saved(N.fetch_responses(reqs, stored, transport), "fetched-responses"))
 
 
-def infer_answers(spark: SparkSession, folder: str) -> DataFrame:
+def infer_answers(spark: SparkSession, folder: str, model: N.Model = N.offline_model) -> DataFrame:
     """Stored and new page-date model answers for every page without a date."""
     parsed = _parsed(spark, folder)
     dated = P.page_dates_of(parsed, DEFAULT_AS_OF)
@@ -751,7 +757,7 @@ def infer_answers(spark: SparkSession, folder: str) -> DataFrame:
     prompts = N.page_prompts(unresolved)
     stored = _t(spark, folder, "model_answers")
     have = stored.join(prompts.select("key", "task"), ["key", "task"], "left_semi")
-    return have.unionByName(N.infer_answers(prompts, stored))
+    return have.unionByName(_saved(N.infer_answers(prompts, stored, model), "model-answers"))
 
 
 def upsert_catalog_results(spark: SparkSession, folder: str, prior: DataFrame) -> DataFrame:
@@ -765,7 +771,7 @@ def upsert_catalog_results(spark: SparkSession, folder: str, prior: DataFrame) -
     ev = _evidence(spark, folder)
     urls = scanned.select("url").distinct()
     results = C.live_cascade(urls, ev.responses, ev.agent_answers, ev.cells, DEFAULT_AS_OF)
-    firsts = scanned.groupBy("dataset_id", "url").agg(F.min(F.struct("row_order", "pos")).alias("first_order"))
+    firsts = H.first_appearances(scanned)
     new = firsts.join(results, "url").select(
         "dataset_id", "first_order", "url", F.col("date").alias("last_refresh_date"), F.col("tier").alias("tier_used"))
     return H.upsert_snapshot(prior.select("dataset_id", "url", "last_refresh_date", "tier_used"), new)

@@ -56,13 +56,13 @@ def entity_url_set(sources: DataFrame) -> DataFrame:
 def select_entities(entities: DataFrame, ids) -> DataFrame:
     """Entities whose provenance equals a listed id exactly; an empty list keeps all.
 
-    ``ids`` is a Python list or a one-column DataFrame of ids.  A DataFrame
+    ``ids`` is a Python list or a one-column DataFrame of ids; either may be empty.  A DataFrame
     stays distributed (a semi-join, which Spark may broadcast when small);
     a short literal list becomes an ``IN`` filter.
     """
     if isinstance(ids, DataFrame):
         wanted = ids.select(ids.columns[0]).toDF("provenance").filter(F.col("provenance").isNotNull()).distinct()
-        return entities.join(wanted, "provenance", "left_semi")
+        return entities if wanted.isEmpty() else entities.join(wanted, "provenance", "left_semi")
     if not ids:
         return entities
     return entities.filter(F.col("provenance").isin(*list(ids)))

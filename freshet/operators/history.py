@@ -238,11 +238,17 @@ def backfill_misses(prior: DataFrame, retries: DataFrame, key: str = "serial_no"
     return out
 
 
+def first_appearances(scanned: DataFrame) -> DataFrame:
+    """Each id's distinct URLs with the place where the URL first stands in the whole catalog, under any id."""
+    places = scanned.groupBy("url").agg(F.min(F.struct("row_order", "pos")).alias("first_order"))
+    return scanned.select("dataset_id", "url").distinct().join(places, "url")
+
+
 def upsert_snapshot(prior: DataFrame, new: DataFrame) -> DataFrame:
     """Merge new per-URL results into a snapshot keyed by dataset id.
 
     ``new`` has one row per (dataset_id, url) with ``first_order`` (the URL's
-    first catalog position for that id) and the result columns.  An id with
+    first position in the whole catalog) and the result columns.  An id with
     any new result takes the one whose URL was first seen latest, even if it
     missed; other ids keep their prior record.
     """

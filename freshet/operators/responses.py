@@ -135,7 +135,8 @@ def commit_dates(responses: DataFrame, as_of=None) -> DataFrame:
     latest = latest_passing(responses.filter(is_commits), None, F.col("status") == 200)
     v = parse_json(F.col("body"))
     first = F.when(variant_type(v) == "ARRAY", F.try_variant_get(v, "$[0]", "variant"))
-    committer = field(first, "$.commit.committer.date")
+    committer = F.try_variant_get(first, "$.commit.committer.date", "variant")
+    committer = F.when(variant_type(committer) == "STRING", F.try_variant_get(committer, "$", "string"))
     author = field(first, "$.commit.author.date")
     use_committer = committer.isNotNull() & (committer != "")
     raw = F.when(use_committer, committer).otherwise(author)
@@ -180,23 +181,22 @@ _STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "al
 def nested_key_dates(responses: DataFrame, as_of=None, keys: tuple[str, ...] = NESTED_DATE_KEYS) -> DataFrame:
     """First valid update stamp under any key spelling, top level first, then nested objects.
 
-    The payload is read as an ordered ``map<string,string>`` so nested objects
-    are tried in document order; each nested object's text is read the same
-    way.  Only strict JSON objects count.
+    The payload is read as an ordered map of typed values, so nested objects are
+    tried in document order and a text that looks like an object is none.  Only strict JSON objects count.
     """
     latest = latest_passing(responses, "GET", _json_object_get())
     body = F.col("body")
     strict_obj = F.when(variant_type(parse_json(body)) == "OBJECT", body)
-    top = F.from_json(strict_obj, "map<string,string>", _STRICT)
+    top = F.from_json(strict_obj, "map<string,variant>", _STRICT)
 
     def firsts(m: Column) -> Column:
-        tries = [F.struct(F.lit(k).alias("key"), normalize_date(F.try_element_at(m, F.lit(k)), as_of).alias("date"))
+        tries = [F.struct(F.lit(k).alias("key"), normalize_date(F.try_variant_get(F.try_element_at(m, F.lit(k)), "$", "string"), as_of).alias("date"))
                  for k in keys]
         return F.filter(F.array(*tries), lambda t: t["date"].isNotNull())
 
     nested_maps = F.transform(
-        F.filter(F.map_values(top), lambda s: F.ltrim(s).startswith("{")),
-        lambda s: F.from_json(s, "map<string,string>", _STRICT),
+        F.filter(F.map_values(top), lambda value: variant_type(value) == "OBJECT"),
+        lambda value: value.cast("map<string,variant>"),
     )
     nested = F.flatten(F.transform(nested_maps, firsts))
     hit = F.get(F.concat(firsts(top), nested), 0)

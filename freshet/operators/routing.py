@@ -9,13 +9,14 @@ them at the real services, tests at stand-in hosts.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field as dc_field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import as_date
-from freshet.functions.urls import percent_decode_keep_plus, strip_ws
+from freshet.functions.urls import percent_decode_keep_plus, strip_ws, url_authority, url_path
 
 LIVE = "live"
 LEGACY = "legacy"
@@ -32,7 +33,7 @@ class Hosts:
     hdx_site: str = "data.humdata.org"
     hdx_api: str = "https://data.humdata.org/api/3/action/package_show"
     portal_site: str = "ndap.niti.gov.in"
-    portal_api: str = "https://loadqa.ndapapi.com/v1/openapi"
+    portal_api: str = "https://api.portal.example/v1/openapi"
     code_host: str = "code.forgehub.example"
     code_api: str = "api.forgehub.example"
     ftp_site: str = "gaftp.epa.gov"
@@ -47,29 +48,37 @@ HANDLER_ORDER = ("kb_home", "climate_collection", "hdx_package", "portal_snippet
 LIVE_HANDLERS = ("code_tree",)
 
 
-def kb_home_pattern(hosts: Hosts = DEFAULT_HOSTS) -> str:
-    """The knowledge base's bare home page or its main wiki page."""
-    return r"(?i)^https?://(www\.)?" + re.escape(hosts.kb_site) + r"/?(wiki/[^/]*:Main_Page)?/?$"
+def is_kb_home(url: Column, hosts: Hosts = DEFAULT_HOSTS) -> Column:
+    """True for the knowledge base's bare home page and for its main wiki page."""
+    site = url_authority(url).isin(hosts.kb_site, "www." + hosts.kb_site)
+    page = F.lower(F.trim(F.regexp_replace(url, "^[^:]*://[^/]*", ""), F.lit("/")))
+    main = page.startswith("wiki/") & page.endswith(":main_page") & (F.size(F.split(page, "/")) == 2)
+    return site & F.lower(url).startswith("http") & ((page == "") | main)
 
 
-def code_tree_pattern(hosts: Hosts = DEFAULT_HOSTS) -> str:
-    """``<host>/<owner>/<repo>/tree/<ref>/<path>``; groups owner, repo, path."""
-    return r"(?U)" + re.escape(hosts.code_host) + r"/([\w.-]+)/([\w.-]+)/tree/[\w.-]+/(.+?)/?$"
+def code_tree_parts(url: Column, hosts: Hosts = DEFAULT_HOSTS) -> Column:
+    """``[owner, repo, 'tree', ref, path...]`` of ``https://<host>/<owner>/<repo>/tree/<ref>/<path>``, else null.
+
+    A query, a fragment and closing slashes are not part of the path.
+    """
+    parts = F.split(F.trim(url_path(url), F.lit("/")), "/")
+    fits = F.lower(url).startswith("https://") & (url_authority(url) == hosts.code_host) & (F.size(parts) >= 5)
+    return F.when(fits & (F.get(parts, 2) == "tree") & ~F.array_contains(F.slice(parts, 1, 4), ""), parts)
 
 
 def _rules(hosts: Hosts) -> dict[str, tuple[Column, Column]]:
     u = F.col("url")
     su = strip_ws(u)
-    tree = code_tree_pattern(hosts)
+    tree = code_tree_parts(su, hosts)
     hdx = re.escape(hosts.hdx_site) + r"/dataset/([\w-]+)"
     portal = re.escape(hosts.portal_site) + r"/dataset/(\d+)"
     lower = F.lower(u)
     product = F.lit(None).cast("string")
     for p in hosts.climate_products:
         product = F.when(product.isNull() & lower.contains(p), F.lit(p)).otherwise(product)
-    decoded_path = percent_decode_keep_plus(F.regexp_extract(u, tree, 3))
+    decoded_path = percent_decode_keep_plus(F.array_join(F.slice(tree, 5, F.size(tree)), "/"))
     return {
-        "kb_home": (su.rlike(kb_home_pattern(hosts)), F.lit(hosts.kb_query)),
+        "kb_home": (is_kb_home(su, hosts), F.lit(hosts.kb_query)),
         "climate_collection": (
             u.contains(hosts.climate_site) & product.isNotNull(),
             F.concat(F.lit(hosts.climate_api + "?short_name="), F.upper(product)),
@@ -83,10 +92,10 @@ def _rules(hosts: Hosts) -> dict[str, tuple[Column, Column]]:
             F.concat(F.lit(hosts.portal_api + "?dataset_id="), F.regexp_extract(u, portal, 1)),
         ),
         "code_tree": (
-            u.rlike(tree),
+            tree.isNotNull(),
             F.concat(
                 F.lit(f"https://{hosts.code_api}/repos/"),
-                F.regexp_extract(u, tree, 1), F.lit("/"), F.regexp_extract(u, tree, 2),
+                F.get(tree, 0), F.lit("/"), F.get(tree, 1),
                 F.lit("/commits?path="), decoded_path, F.lit("&per_page=1"),
             ),
         ),
@@ -137,12 +146,16 @@ def vintage_years(urls: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def default_redirect_rules(hosts: Hosts = DEFAULT_HOSTS) -> list[tuple[str, str]]:
-    """(home page pattern, stand-in URL) pairs for dateless home pages."""
-    return [(kb_home_pattern(hosts), hosts.kb_query)]
+#: Tells a home page by its URL, and names the URL whose header stands in for it.
+RedirectRule = tuple[Callable[[Column], Column], str]
+
+
+def default_redirect_rules(hosts: Hosts = DEFAULT_HOSTS) -> list[RedirectRule]:
+    """The stand-in URLs of dateless home pages."""
+    return [(lambda url: is_kb_home(url, hosts), hosts.kb_query)]
 
 
-def redirect_header_dates(urls: DataFrame, header: DataFrame, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+def redirect_header_dates(urls: DataFrame, header: DataFrame, rules: list[RedirectRule] | None = None) -> DataFrame:
     """Dates for home pages taken from the Last-Modified header of a stand-in URL.
 
     ``urls`` has ``url``; ``header`` is ``header_dates`` output.  The rule table
@@ -151,8 +164,8 @@ def redirect_header_dates(urls: DataFrame, header: DataFrame, rules: list[tuple[
     """
     rules = rules if rules is not None else default_redirect_rules()
     stand_in = F.lit(None).cast("string")
-    for pattern, target in reversed(rules):
-        stand_in = F.when(strip_ws(F.col("url")).rlike(pattern), F.lit(target)).otherwise(stand_in)
+    for is_home, target in reversed(rules):
+        stand_in = F.when(is_home(strip_ws(F.col("url"))), F.lit(target)).otherwise(stand_in)
     routed = urls.select("url", stand_in.alias("stand_in")).filter(F.col("stand_in").isNotNull())
     h = header.select(F.col("url").alias("stand_in"), "date")
     return routed.join(h, "stand_in").select(

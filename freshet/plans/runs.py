@@ -241,7 +241,7 @@ def legacy_run(spark: SparkSession, scanned: DataFrame, responses: DataFrame, mo
         C.legacy_cascade(urls, responses, model_answers, cfg.as_of, cfg.tier_max, cfg.hosts, cfg.kg_host)
         .join(url_seconds(responses), "url", "left")
     )
-    firsts = scanned.groupBy("dataset_id", "url").agg(F.min(F.struct("row_order", "pos")).alias("first_order"))
+    firsts = H.first_appearances(scanned)
     new = firsts.join(results, "url").select(
         "dataset_id", "first_order", "url",
         F.col("date").alias("last_refresh_date"), F.col("source").alias("date_source"),

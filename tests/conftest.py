@@ -29,7 +29,7 @@ def sf(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-def duck_over(folder: str):
+def _duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in ("graph_edges", "graph_nodes", "responses", "run_history", "attempt_logs", "catalog_entries",
@@ -40,7 +40,12 @@ def duck_over(folder: str):
 
 @pytest.fixture(scope="session")
 def duck(sf):
-    return duck_over(sf)
+    return _duck_over(sf)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return _duck_over(odd)
 
 
 @pytest.fixture(scope="session")
