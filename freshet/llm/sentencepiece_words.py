@@ -26,9 +26,9 @@ from freshet.sources.tables import read_table
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Characters whose distinct words are encoded together.
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 #: Words whose ids a task keeps for its next texts.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 #: No piece joins a newline, or a blank that follows a word, with what stands before it.
 _WORD = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
