@@ -68,15 +68,19 @@ def pieces(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _cut(length: int):
+    """The different pieces of each text with the places where they start; a text that repeats one line has few."""
+
     def run(batches):
         for batch in batches:
             cut = [pieces(cell.as_py(), length) for cell in batch["text"]]
             owner = pa.array(np.repeat(np.arange(len(cut)), [len(c[0]) for c in cut]))
             anchor, content, start, starts = (np.concatenate(column).view(np.int64) for column in zip(*cut, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [batch["_doc"].take(owner), batch["_check"].take(owner), *map(pa.array, (anchor, content, start, starts))],
-                ["_doc", "_check", "anchor", "content", "start", "starts"],
-            )
+            columns = [owner, *map(pa.array, (anchor, content, starts, start))]
+            found = pa.table(columns, ["owner", "anchor", "content", "starts", "start"])
+            found = found.group_by(["owner", "anchor", "content", "starts"]).aggregate([("start", "list")]).combine_chunks()
+            owner, *columns = (found[c].combine_chunks() for c in ("owner", "anchor", "content", "starts", "start_list"))
+            names = ["_doc", "_check", "anchor", "content", "starts", "places"]
+            yield pa.RecordBatch.from_arrays([batch["_doc"].take(owner), batch["_check"].take(owner), *columns], names)
 
     return run
 
@@ -158,11 +162,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(_doc, _check, _spans)``: the spans of each text (``_doc, _check, text`` as bytes) covered by repeated strings."""
     span = f"{_ROW}, begin long, end long"
     long = texts.where(F.octet_length("text") >= length)
-    rows = stored(long.mapInArrow(_cut(length), f"{_ROW}, anchor long, content long, start long, starts long"), "pieces")
-    common = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+    rows = stored(long.mapInArrow(_cut(length), f"{_ROW}, anchor long, content long, starts long, places array<long>"), "pieces")
+    common = rows.groupBy("anchor").agg(F.sum(F.size("places")).alias("places")).where("places > 1").select("anchor")
     rows = stored(rows.join(common, "anchor"), "anchored-pieces")
     same = ["anchor", "content", "starts"]
-    classes = rows.groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("_doc", "_check", "start")).alias("at"))
+    classes = rows.groupBy(*same).agg(F.sum(F.size("places")).alias("copies"), F.min(F.struct("_doc", "_check", F.array_min("places").alias("start"))).alias("at"))
     rivals = classes.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     contested = stored(classes.join(rivals, "anchor").select("at.*", "anchor", "starts", "copies", "rivals"), "contested-pieces")
     by_text = contested.groupBy(*_KEYS).agg(F.collect_list(F.struct("anchor", "start", "starts", "copies")).alias("pieces"))
@@ -176,7 +180,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     strings = found.join(crowded, "anchor", "left_semi").select(*found.columns).mapInArrow(_strings(length), f"{_ROW}, one long, two long, begin long")
     twice = strings.groupBy("one", "two").count().where("count > 1").select("one", "two")
     counted = strings.join(twice, ["one", "two"]).select(*_KEYS, "begin", (F.col("begin") + length).alias("end"))
-    whole = rows.join(classes.where("copies > 1").select(*same), same).select(
+    whole = rows.join(classes.where("copies > 1").select(*same), same).select(*_KEYS, "starts", F.explode("places").alias("start")).select(
         *_KEYS, F.col("start").alias("begin"), (F.col("start") + F.col("starts") + length - 1).alias("end")
     )
     return whole.union(sorted_ones).union(counted).groupBy(*_KEYS).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
