@@ -729,6 +729,11 @@ def backfill_run(spark: SparkSession, folder: str) -> DataFrame:
     return out["snapshot"]
 
 
+def stale_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets that should have been refreshed by now, from the history and the publishers' release cadences."""
+    return H.stale_datasets(_t(spark, folder, "run_history"), _t(spark, folder, "release_cadences"), DEFAULT_AS_OF)
+
+
 def _saved(df: DataFrame, label: str) -> DataFrame:
     """Answers from outside, written before anything reads them, so that none is asked for twice."""
     path = fresh_dir(df.sparkSession, label)

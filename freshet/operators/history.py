@@ -238,6 +238,29 @@ def backfill_misses(prior: DataFrame, retries: DataFrame, key: str = "serial_no"
     return out
 
 
+def stale_datasets(history: DataFrame, cadences: DataFrame, as_of, default_days: int = 365) -> DataFrame:
+    """Datasets whose newest refresh date is older than their release cadence allows on the day ``as_of``.
+
+    Only runs and cadence statements up to the end of that day count.  A bare
+    year stands for its first day; later dates and texts that are no date are
+    ignored.  Without a cadence a dataset may be ``default_days`` old.
+    """
+    day = F.lit(as_of).cast("date")
+    known_by = lambda moment: F.col(moment) < F.date_add(day, 1).cast("timestamp")
+    text = F.col("last_refresh_date")
+    whole = F.when(text.rlike(r"^\d{4}$"), F.concat(text, F.lit("-01-01"))).when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text)
+    newest = (
+        history.where(F.col("date_found") & known_by("run_timestamp")).select("provenance", whole.try_cast("date").alias("refresh_date"))
+        .where(F.col("refresh_date") <= day).groupBy("provenance").agg(F.max("refresh_date").alias("refresh_date"))
+    )
+    latest = F.min(F.struct((-F.unix_micros("stated_at")).alias("age"), F.col("cadence_days").isNull().alias("irregular"), "cadence_days"))
+    stated = cadences.where(known_by("stated_at")).groupBy("provenance").agg(latest["cadence_days"].alias("cadence_days"))
+    aged = newest.join(stated, "provenance", "left").select(
+        "provenance", "refresh_date", F.datediff(day, "refresh_date").alias("age_days"), "cadence_days",
+        F.coalesce("cadence_days", F.lit(default_days)).alias("max_age_days"))
+    return aged.where("age_days > max_age_days")
+
+
 def first_appearances(scanned: DataFrame) -> DataFrame:
     """Each id's distinct URLs with the place where the URL first stands in the whole catalog, under any id."""
     places = scanned.groupBy("url").agg(F.min(F.struct("row_order", "pos")).alias("first_order"))
