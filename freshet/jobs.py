@@ -30,6 +30,7 @@ from freshet.operators import history as H
 from freshet.operators import pages as P
 from freshet.operators import periods as PE
 from freshet.operators import responses as R
+from freshet.operators import review as V
 from freshet.operators import routing as RT
 from freshet.plans import runs as RN
 from freshet.session import fresh_dir
@@ -551,6 +552,37 @@ def date_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# ---------------------------------------------------------------- reviews
+
+
+def source_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets added, re-pointed or dropped in the graph since their last recorded run."""
+    return V.source_changes(E.usable_rows(_sources(spark, folder)), _history(spark, folder))
+
+
+def dead_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets none of whose URLs could be reached at the last try, so that someone can find a new source."""
+    return V.dead_sources(E.usable_rows(_sources(spark, folder)), _responses(spark, folder))
+
+
+def agent_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs that the next live run must still send to the browser agent."""
+    results = RN.stored(live_cascade(spark, folder))
+    return V.agent_worklist(E.usable_rows(_sources(spark, folder)), results, _t(spark, folder, "agent_answers"))
+
+
+def evidence_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two kinds of evidence give the same date for one URL."""
+    return V.evidence_agreement(date_candidates(spark, folder))
+
+
+def host_page_date_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of page dates per source host; only pages that datasets use are parsed."""
+    used = _responses(spark, folder).join(_entity_url_table(spark, folder), "url", "left_semi")
+    dates = P.page_dates_of(P.parse_pages(R.text_responses(used)), DEFAULT_AS_OF)
+    return V.host_page_date_spread(E.usable_rows(_sources(spark, folder)), RN.stored(dates.select("url", "date")))
+
+
 # ---------------------------------------------------------------- history reports
 
 
