@@ -1,8 +1,8 @@
 """Jobs over the result history: reports, resume, retries and snapshot merges.
 
 The history is append-only and a retried insert can leave exact copies of a
-row, so every report first collapses exact copies (a hash aggregate on all
-columns, partially applied before the shuffle).  Reports group by run, host
+row, so every report first keeps one row per run and serial number, with only
+the columns it reads.  Reports group by run, host
 or dataset; none gathers a whole group into one task except the bounded
 per-URL id lists that retries need.
 """
@@ -31,9 +31,13 @@ def distinct_rows(history: DataFrame) -> DataFrame:
     return history.distinct()
 
 
-def one_per_serial(history: DataFrame) -> DataFrame:
-    """One row per (run_timestamp, serial_no); rows sharing that key are copies."""
-    return history.dropDuplicates(["run_timestamp", "serial_no"])
+def one_per_serial(history: DataFrame, *columns: str) -> DataFrame:
+    """One row per (run_timestamp, serial_no), as rows sharing that key are copies.
+
+    With ``columns``, only the key and those are read and shuffled.
+    """
+    key = ["run_timestamp", "serial_no"]
+    return (history.select(*key, *columns) if columns else history).dropDuplicates(key)
 
 
 def run_rows(history: DataFrame, run_ts) -> DataFrame:
@@ -46,8 +50,7 @@ def run_rows(history: DataFrame, run_ts) -> DataFrame:
 
 def coverage_summary(history: DataFrame) -> DataFrame:
     """Per run: found, total and floored percentage (0 on an empty run)."""
-    d = distinct_rows(history)
-    g = d.groupBy("run_timestamp").agg(
+    g = one_per_serial(history, "date_found").groupBy("run_timestamp").agg(
         F.count_if(F.col("date_found")).alias("found"), F.count(F.lit(1)).alias("total")
     )
     return g.select(
@@ -58,7 +61,7 @@ def coverage_summary(history: DataFrame) -> DataFrame:
 
 def tier_histogram(history: DataFrame) -> DataFrame:
     """Rows per (run, winning tier); a null tier means no date."""
-    return distinct_rows(history).groupBy("run_timestamp", "tier_used").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    return one_per_serial(history, "tier_used").groupBy("run_timestamp", "tier_used").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def host_of(url: Column) -> Column:
@@ -100,7 +103,7 @@ def recent_results(history: DataFrame, n: int = 50) -> DataFrame:
 
 def latest_refresh_per_dataset(history: DataFrame) -> DataFrame:
     """Per dataset: its latest run's result and the newest refresh date ever found."""
-    h = one_per_serial(history)
+    h = one_per_serial(history, "provenance", "last_refresh_date", "date_found")
     g = h.groupBy("provenance").agg(
         F.max("run_timestamp").alias("last_run"),
         F.max_by(F.struct("last_refresh_date", "date_found"), F.struct("run_timestamp", "serial_no")).alias("_last"),
@@ -118,7 +121,7 @@ def latest_refresh_per_dataset(history: DataFrame) -> DataFrame:
 
 def refresh_changes(history: DataFrame) -> DataFrame:
     """Datasets whose reported date changed between consecutive runs they appear in."""
-    per_run = one_per_serial(history).groupBy("provenance", "run_timestamp").agg(
+    per_run = one_per_serial(history, "provenance", "last_refresh_date").groupBy("provenance", "run_timestamp").agg(
         F.max_by("last_refresh_date", "serial_no").alias("d")
     )
     w = Window.partitionBy("provenance").orderBy("run_timestamp")
@@ -131,7 +134,7 @@ def refresh_changes(history: DataFrame) -> DataFrame:
 
 def host_hit_rates(history: DataFrame) -> DataFrame:
     """Per source host: rows, found, hit rate and skipped rows."""
-    d = distinct_rows(history).filter(F.coalesce(F.col("url_used"), F.lit("")) != "")
+    d = one_per_serial(history, "url_used", "date_found", "tiers_attempted").filter(F.coalesce(F.col("url_used"), F.lit("")) != "")
     g = d.groupBy(host_of(F.col("url_used")).alias("host")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("date_found")).alias("found"),
@@ -147,7 +150,7 @@ def execution_time_quantiles(history: DataFrame, accuracy: int = 10_000) -> Data
     ``percentile_approx`` keeps a bounded sketch per group and merges
     partial sketches, so a huge tier costs no more than a small one.
     """
-    d = distinct_rows(history).filter(F.col("time_to_execute_sec").isNotNull())
+    d = one_per_serial(history, "tier_used", "time_to_execute_sec").filter(F.col("time_to_execute_sec").isNotNull())
     g = d.groupBy("tier_used").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.percentile_approx("time_to_execute_sec", [0.5, 0.95], accuracy).alias("q"),
