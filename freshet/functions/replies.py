@@ -47,15 +47,3 @@ def field(v: Column, path: str, type_: str = "string") -> Column:
 def has_field(v: Column, path: str) -> Column:
     """True when the JSON path is present in the document (JSON null included)."""
     return F.try_variant_get(v, path, "variant").isNotNull()
-
-
-def field_is_string(v: Column, path: str) -> Column:
-    return variant_type(F.try_variant_get(v, path, "variant")) == "STRING"
-
-
-def field_text(v: Column, path: str) -> Column:
-    """A field rendered as text: strings as they are, other JSON as JSON text."""
-    sub = F.try_variant_get(v, path, "variant")
-    return F.when(variant_type(sub) == "STRING", F.try_variant_get(v, path, "string")).when(
-        sub.isNotNull() & ~F.is_variant_null(sub), F.to_json(sub)
-    )

@@ -70,8 +70,8 @@ def _sources(spark: SparkSession, folder: str) -> DataFrame:
     return _graph_sources(_t(spark, folder, "graph_edges"), _t(spark, folder, "graph_nodes"))
 
 
-def _entities(spark: SparkSession, folder: str, keep_raw: bool = False) -> DataFrame:
-    return E.usable_entities(_sources(spark, folder), keep_raw=keep_raw)
+def _entities(spark: SparkSession, folder: str) -> DataFrame:
+    return E.usable_entities(_sources(spark, folder))
 
 
 _ENTITY_OUT = ["input_order", "provenance", "primary_url", "fallback_url"]

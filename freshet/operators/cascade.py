@@ -193,9 +193,15 @@ def entity_fallback(entities: DataFrame, results: DataFrame) -> DataFrame:
     ``both_missed`` or ``no_primary``.
     """
     cols = [c for c in results.columns if c != "url"]
-    p = results.select(F.col("url").alias("primary_url"), *[F.col(c).alias("p_" + c) for c in cols])
-    f = results.select(F.col("url").alias("fallback_url"), *[F.col(c).alias("f_" + c) for c in cols])
-    j = entities.join(p, "primary_url", "left").join(f, "fallback_url", "left")
+
+    def looked_up(url: str) -> Column:
+        # A row without a URL looks up its own number, which matches nothing, so such rows don't share one task.
+        return F.when(F.col(url) == "", F.col("input_order").cast("string")).otherwise(F.col(url))
+
+    p = results.select(F.col("url").alias("_primary"), *[F.col(c).alias("p_" + c) for c in cols])
+    f = results.select(F.col("url").alias("_fallback"), *[F.col(c).alias("f_" + c) for c in cols])
+    keyed = entities.withColumn("_primary", looked_up("primary_url")).withColumn("_fallback", looked_up("fallback_url"))
+    j = keyed.join(p, "_primary", "left").join(f, "_fallback", "left")
     p_hit = F.col("p_date").isNotNull()
     f_hit = F.col("f_date").isNotNull()
     prim = F.col("primary_url")

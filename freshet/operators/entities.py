@@ -16,19 +16,17 @@ from freshet.operators.ordering import dense_number
 ENTITY_COLUMNS = ["input_order", "provenance", "source_candidates", "fallback_candidates", "primary_url", "fallback_url"]
 
 
-def usable_entities(sources: DataFrame, keep_raw: bool = False) -> DataFrame:
+def usable_entities(sources: DataFrame) -> DataFrame:
     """Entities with cleaned candidate lists and the primary and fallback URLs.
 
     Rows with no id, or with no candidate in either role, are dropped.  The
     primary URL is the first source candidate and the fallback the first
     fallback candidate, each '' when absent.  ``input_order`` numbers the kept
     rows from 1 by (provenance, sourcedataurl, provenance_url), nulls first.
-    ``keep_raw`` keeps the raw ``sourcedataurl`` and ``provenance_url``.
     """
     df = usable_rows(sources)
     numbered = dense_number(df, ["provenance", "sourcedataurl", "provenance_url"], "input_order", spread_ties=True)
-    cols = ENTITY_COLUMNS + (["sourcedataurl", "provenance_url"] if keep_raw else [])
-    return numbered.select(*cols)
+    return numbered.select(*ENTITY_COLUMNS)
 
 
 def usable_rows(sources: DataFrame) -> DataFrame:
@@ -86,12 +84,6 @@ def sample_entities(entities: DataFrame, n: int, seed: int = 0) -> DataFrame:
     return entities.withColumn("_h", key).orderBy("_h", "input_order").limit(int(n)).drop("_h")
 
 
-def resume_entities(entities: DataFrame, prior: DataFrame) -> DataFrame:
-    """Entities whose provenance is not among the ``prior`` rows, misses included."""
-    done = prior.select("provenance").filter(F.col("provenance").isNotNull()).distinct()
-    return entities.join(done, "provenance", "left_anti")
-
-
 def assign_serials(entities: DataFrame, start: int = 1) -> DataFrame:
     """Dense ``serial_no`` from ``start`` in input order, without gaps."""
     return dense_number(entities, ["input_order"], "serial_no", start=start)

@@ -368,11 +368,6 @@ def verify_chosen_values(max_answers: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def validated_file_dates(across: DataFrame, as_of=None) -> DataFrame:
-    """``latest_across_files`` rows whose latest period passes ``validate_period``."""
-    return across.withColumn("date", validate_period(F.col("latest"), as_of)).filter(F.col("date").isNotNull())
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 _SQL_WS = r"[\t\n\x0B\f\r\x{85}\pZ]"

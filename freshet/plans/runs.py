@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import as_date
 from freshet.functions.urls import DEFAULT_KG_SITE_HOST, is_catalog_url
-from freshet.operators import answers as A
 from freshet.operators import cascade as C
 from freshet.operators import entities as E
 from freshet.operators import explain as X
@@ -164,9 +163,8 @@ def select_for_run(spark: SparkSession, entities: DataFrame, cfg: LiveRunConfig)
 def live_run(spark: SparkSession, entities: DataFrame, ev: Evidence, cfg: LiveRunConfig) -> DataFrame:
     """Evaluate entities and append one explained row per entity to the history.
 
-    ``entities`` has ``input_order, provenance, primary_url, fallback_url``
-    (and optionally the raw ``sourcedataurl``/``provenance_url``).  Returns
-    the run's rows read back from the history table.
+    ``entities`` has ``input_order, provenance, primary_url, fallback_url``.
+    Returns the run's rows read back from the history table.
     """
     S.evolve_history_schema(spark, cfg.history_table, cfg.history_location)
     chosen, start = select_for_run(spark, entities, cfg)
@@ -191,11 +189,9 @@ def live_run(spark: SparkSession, entities: DataFrame, ev: Evidence, cfg: LiveRu
 def live_freshness_run(spark: SparkSession, sources: DataFrame, ev: Evidence, cfg: LiveRunConfig) -> DataFrame:
     """A live run over graph source rows (``provenance, sourcedataurl, provenance_url``).
 
-    The raw graph values are reported as read, next to the URL used.
+    The history rows report the cleaned URLs, next to the one used.
     """
-    entities = E.usable_entities(sources, keep_raw=True)
-    out = live_run(spark, entities, ev, cfg)
-    return out
+    return live_run(spark, E.usable_entities(sources), ev, cfg)
 
 
 def triple_entities(scanned: DataFrame) -> DataFrame:
@@ -321,8 +317,3 @@ def backfill_run(spark: SparkSession, snapshot: DataFrame, agent_answers: DataFr
     coverage = snapshot_coverage(back)
     coverage.write.mode("errorifexists").json(out_path.rstrip("/") + "-coverage")
     return {"snapshot": back, "coverage": coverage}
-
-
-# ---------------------------------------------------------------- text answers (re-exported for runs)
-
-text_answer_dates = A.text_answer_dates
