@@ -3,8 +3,8 @@
 A notice is a list of words.  Each word pair of a text that also stands in a
 notice is a vote for the difference of the two positions, its diagonal.
 Votes on neighbouring diagonals merge into a span, so a notice with a word
-more or less is still found, and a span counts if it covers enough of the
-notice.  Short phrases are notices that must match whole.
+more or less is still found, and a span counts if enough different places of
+the notice occur in it.  Short phrases are notices that must match whole.
 """
 
 from __future__ import annotations
@@ -114,16 +114,16 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
         .distinct()
     )
     diagonals = votes.groupBy("digest", "notice", "phrase", "label", "grams", "diagonal").agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
+        F.array_sort(F.collect_set("position")).alias("positions"), F.min("at").alias("first")
     )
-    phrase_spans = diagonals.where("phrase and votes = grams").select("digest", "phrase", "label", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage"))
+    phrase_spans = diagonals.where("phrase and size(positions) = grams").select("digest", "phrase", "label", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage"))
     along = Window.partitionBy("digest", "notice").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT).cast("int"), F.lit(0))
     merged = (
         diagonals.where("not phrase").withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
-        .groupBy("digest", "notice", "label", "grams", "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("start"))
+        .groupBy("digest", "notice", "label", "grams", "span").agg(F.collect_set("positions").alias("positions"), F.min("first").alias("start"))
     )
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
+    coverage = F.size(F.array_distinct(F.flatten("positions"))) / F.col("grams")
     notice_spans = merged.select("digest", F.lit(False).alias("phrase"), "label", "start", coverage.alias("coverage")).where(F.col("coverage") >= MIN_COVERAGE)
     found = phrase_spans.union(notice_spans).groupBy("digest").agg(
         F.count_if("phrase").alias("n_base"),

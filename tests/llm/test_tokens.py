@@ -123,7 +123,7 @@ def test_licenses(spark):
     rows = [
         "Released under the MIT License.", "the GENERAL-public, license and mit license; Apache\nLicense", None, "", "mit x license",
         "Licensed under the Apache License, Version 2.0.", "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software and associated documentation files",
-        "general public licenses", "émit license", "plain words " * 50,
+        "general public licenses", "émit license", "plain words " * 50, "under the terms " * 40,
     ]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)] + [(0, rows[0])], "doc_id long, text string")
     found = licenses.scan(df).collect()
@@ -139,6 +139,7 @@ def test_licenses(spark):
         assert set(got[i].base_labels.split(",")) <= set(got[i].labels.split(",")) | {""}
     assert got[6].labels == "mit" and got[6].base_labels == "" and 0.7 <= got[6].score < 1
     assert got[9].labels == "" and got[9].score == 0
+    assert got[10].labels == ""  # one part of a notice, many times over
 
 
 def test_transcripts(spark):
