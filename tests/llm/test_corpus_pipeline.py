@@ -29,3 +29,22 @@ def test_stages(spark):
         ids.append({r.doc_id for r in docs.select("doc_id").collect()})
     everyone = {*range(8), 20, 21, 30, 31}
     assert ids == [everyone, everyone - {31}, everyone - {31}, everyone - {31}]
+
+
+def test_repeated_rows_and_rows_without_an_id_stay_once(spark):
+    rng = random.Random(9)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("aeinrst", k=6)) for _ in range(n))
+
+    twice, lone, nameless, known = prose(200), prose(200), prose(200), prose(200)
+    texts = [(i, prose(200)) for i in range(4)] + [(10, twice), (10, twice), (11, prose(200)), (11, prose(200))]
+    texts += [(None, lone), (None, nameless), (None, nameless), (None, known), (12, known)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, ""), "stage")
+        if name == "repeated passages":
+            left = sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in docs.collect())
+            assert left == sorted({(i is None, i or 0, t) for i, t in texts} - {(True, 0, known)})
+    pieces = [r.doc_id for r in docs.where("start = 0").collect()]
+    assert sorted(pieces, key=lambda i: (i is None, i or 0)) == [0, 1, 2, 3, 10, 11, 11, 12, None, None]
