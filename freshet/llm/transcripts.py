@@ -9,6 +9,7 @@ markers are missing or unknown; turns are then rendered in one format.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ SPEAKERS = {
     "assistant": ("assistant", "ai", "bot", "agent", "answer", "a", "response"),
 }
 _ROLE_OF = {word: 1 + ROLES.index(role) for role, words in SPEAKERS.items() for word in words}
-_MARKER = re.compile(r"\s*(?:#+|\*\*|\[|<)?\s*([A-Za-z]{1,12})\s*(?:\*\*|\]|>)?\s*:\s*(?:\*\*)?\s?")
+_MARKER = re.compile(r"\s*(?:#+|\*\*|\[|<)?\s*([A-Za-z]{1,12})\s*(?:\*\*|\]|>)?\s*:(?!//)\s*(?:\*\*)?\s?")
 _UNKNOWN_SPEAKER = len(ROLES) + 1
 #: How many values each feature of a line has: marker, what stood before, length, ending.
 SIZES = (len(ROLES) + 2, 3, 4, 3)
@@ -95,7 +96,11 @@ def viterbi(features: np.ndarray, moves: np.ndarray, seen: list[np.ndarray]) ->
 
 
 def turns(text: str, moves: np.ndarray, seen: list[np.ndarray]) -> list[dict]:
-    """A transcript's turns; blank lines inside a turn stay, markers that open one go."""
+    """A transcript's turns; blank lines inside a turn stay, markers that open one go.
+
+    A word before a colon is a marker if it is a known speaker or opens several
+    turns; any other, as in "Note: ...", is the turn's own text.
+    """
     lines = text.splitlines()
     states, out, gap = iter(viterbi(line_features(lines), moves, seen)), [], 0
     for line in lines:
@@ -105,11 +110,15 @@ def turns(text: str, moves: np.ndarray, seen: list[np.ndarray]) -> list[dict]:
         state = next(states)
         role, goes_on = ROLES[state // 2], state % 2
         if not out or not goes_on or out[-1]["role"] != role:
-            marker = _MARKER.match(line)
-            out.append({"role": role, "text": [line[marker.end() :] if marker else line]})
+            out.append({"role": role, "text": [line]})
         else:
             out[-1]["text"] += [""] * gap + [line]
         gap = 0
+    markers = [_MARKER.match(turn["text"][0]) for turn in out]
+    opened = Counter(marker[1].lower() for marker in markers if marker)
+    for turn, marker in zip(out, markers, strict=True):
+        if marker and (marker[1].lower() in _ROLE_OF or opened[marker[1].lower()] > 1):
+            turn["text"][0] = turn["text"][0][marker.end() :]
     return [{"role": turn["role"], "text": "\n".join(turn["text"]).strip()} for turn in out]
 
 

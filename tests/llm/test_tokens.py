@@ -154,3 +154,13 @@ def test_transcripts(spark):
     assert [m.role for m in got[2].messages] == ["user", "assistant", "user"]
     assert got[1].chat.startswith("<|user|>\nHow are you?<|end|>\n<|assistant|>\n")
     assert got[3].messages == got[4].messages == [] and got[3].chat == ""
+
+
+def test_only_speakers_are_taken_for_markers(spark):
+    # Invented chat turns.
+    talk = "User: How are you?\n\nAssistant: Fine.\n\nUser: Well.\n\nAssistant: Good."
+    model = transcripts.learn(spark.createDataFrame([(talk, [2, 4, 2, 4])] * 9, "text string, states array<int>"))
+    texts = lambda text: [turn["text"] for turn in transcripts.turns(text, *model)]
+    assert texts("User: Where?\n\nhttps://example.org/a\n\nUser: More?\n\nhttps://example.org/b") == ["Where?", "https://example.org/a", "More?", "https://example.org/b"]
+    assert texts("Note: it rains.\n\nAssistant: Summary: wet.") == ["Note: it rains.", "Summary: wet."]
+    assert texts("Kim: Open?\n\nAssistant: Yes.\n\nKim: Thanks.") == ["Open?", "Yes.", "Thanks."]
