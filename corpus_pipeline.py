@@ -17,8 +17,11 @@ from freshet.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told, with ``lang`` filled in where it was missing."""
-    found = language_id.predict(docs, language_id.learn_from_documents(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    """Documents whose text has a letter, with ``lang`` filled in where it was missing and a language is known."""
+    model = language_id.learn_from_documents(docs)
+    if not model[0]:
+        return language_id.with_letters(docs)
+    found = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

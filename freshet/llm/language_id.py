@@ -117,6 +117,16 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
     return kept.mapInArrow(run, schema)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter: those that get a language once one is learned."""
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([_LETTER.search(cell.as_py() or "") is not None for cell in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that is never learned from."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0

@@ -48,3 +48,9 @@ def test_repeated_rows_and_rows_without_an_id_stay_once(spark):
             assert left == sorted({(i is None, i or 0, t) for i, t in texts} - {(True, 0, known)})
     pieces = [r.doc_id for r in docs.where("start = 0").collect()]
     assert sorted(pieces, key=lambda i: (i is None, i or 0)) == [0, 1, 2, 3, 10, 11, 11, 12, None, None]
+
+
+def test_without_known_languages_only_texts_without_letters_go(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 34", None), (None, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {rows[0], rows[3]}
