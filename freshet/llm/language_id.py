@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 #: Longest n-gram; shorter ones count as well.
 ORDER = 3
 BUCKETS = 1 << 15
-#: Labelled documents to learn from, on average; a corpus with fewer gives all of them.
+#: Labelled documents of one language to learn from, on average; a language with fewer gives all of them.
 TRAINING_ROWS = 20_000
 #: Characters turned into n-grams at a time.
 SLICE_CHARS = 1 << 19
@@ -53,23 +53,22 @@ def _slices(text: str) -> Iterator[np.ndarray]:
 def learn(labelled: DataFrame, rows: int = TRAINING_ROWS, smoothing: float = 0.1) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, log-probability matrix (buckets x languages) and log priors from ``doc_id``, ``text``, ``lang``.
 
-    Learns from about ``rows`` documents, chosen by a hash of their id; every
-    language keeps the same share.  The matrix is bounded by the number of
-    buckets and languages.
+    Learns from about ``rows`` documents of each language, chosen by a hash of
+    their id, and from all of a language with fewer; priors count every
+    document.  The matrix is bounded by the number of buckets and languages.
     """
-    total = labelled.count()
-    share = min(1.0, rows / max(1, total))
-    chosen = labelled.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    totals = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    limits = [F.when(F.col("lang") == lang, F.lit(int(rows / n * (1 << 30)))) for lang, n in totals.items() if n > rows]
+    chosen = labelled.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 30)) < F.coalesce(*limits, F.lit(1 << 30)))
 
     def run(batches):
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"].to_pylist(), strict=True):
-                own = counts.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
-                own[BUCKETS] += 1
+                own = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
                 for points in _slices(text.as_py()):
                     for _, buckets in gram_buckets(points):
-                        own[:BUCKETS] += np.bincount(buckets, minlength=BUCKETS)
+                        own += np.bincount(buckets, minlength=BUCKETS)
         for lang, own in counts.items():
             at = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(own[at])], ["lang", "bucket", "n"])
@@ -77,9 +76,9 @@ def learn(labelled: DataFrame, rows: int = TRAINING_ROWS, smoothing: float = 0.1
     counted = chosen.select("text", "lang").mapInArrow(run, "lang string, bucket long, n long")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(table["lang"].unique())
-    counts = np.zeros((BUCKETS + 1, len(langs)))
+    counts = np.zeros((BUCKETS, len(langs)))
     counts[table["bucket"], np.searchsorted(langs, table["lang"])] = table["n"]
-    documents, grams = counts[BUCKETS], counts[:BUCKETS] + smoothing
+    documents, grams = np.array([totals[lang] for lang in langs], float), counts + smoothing
     return langs, np.log(grams / grams.sum(0)).astype(np.float32), np.log(documents / max(1, documents.sum()))
 
 

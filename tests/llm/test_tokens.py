@@ -164,3 +164,11 @@ def test_only_speakers_are_taken_for_markers(spark):
     assert texts("User: Where?\n\nhttps://example.org/a\n\nUser: More?\n\nhttps://example.org/b") == ["Where?", "https://example.org/a", "More?", "https://example.org/b"]
     assert texts("Note: it rains.\n\nAssistant: Summary: wet.") == ["Note: it rains.", "Summary: wet."]
     assert texts("Kim: Open?\n\nAssistant: Yes.\n\nKim: Thanks.") == ["Open?", "Yes.", "Thanks."]
+
+
+def test_rare_languages_are_learned_whole(spark):
+    common = [(i, "the and of it", "en") for i in range(400)]
+    docs = spark.createDataFrame([*common, (1000, "ñandú año", "es"), (1001, "größe straße", "de")], "doc_id long, text string, lang string")
+    langs, _, prior = language_id.learn(docs, rows=20)
+    assert langs == ["de", "en", "es"]
+    assert np.allclose(np.exp(prior), [1 / 402, 400 / 402, 1 / 402])
