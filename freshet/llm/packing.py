@@ -16,7 +16,7 @@ from collections import deque
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.shared import stored
@@ -80,6 +80,20 @@ def sequence_lengths(tokens: int, window: int = WINDOW) -> list[int]:
     return [window] * (tokens // window) + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
+def opening_credits(loads: DataFrame, share: Column) -> DataFrame:
+    """``(part, source, share, credit)``: the tokens each source is owed when a part starts.
+
+    That is its share of all earlier parts, with or without tokens of its own,
+    minus what it had in them.  ``loads`` has the ``tokens`` of each source in
+    each part.  The running size needs one task, which sees one row per part.
+    """
+    earlier = (Window.unboundedPreceding, -1)
+    sizes = loads.groupBy("part").agg(F.sum("tokens").alias("size"))
+    before = sizes.select("part", F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("before"))
+    own = F.coalesce(F.sum("tokens").over(Window.partitionBy("source").orderBy("part").rowsBetween(*earlier)), F.lit(0))
+    return loads.join(before, "part").withColumn("share", share).select("part", "source", "share", (F.col("share") * F.col("before") - own).alias("credit"))
+
+
 def pack(docs: DataFrame, tokenizers: str, weights: dict | None = None, window: int = WINDOW) -> DataFrame:
     """Where each piece of each document goes: see ``PIECE`` for the columns.
 
@@ -100,13 +114,7 @@ def pack(docs: DataFrame, tokenizers: str, weights: dict | None = None, window:
     else:
         named = [F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(w / sum(weights.values()))) for s, w in weights.items()]
         share = F.coalesce(*named, F.lit(0.0))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    owed = F.sum(F.col("share") * F.col("size") - F.col("tokens")).over(earlier)
-    credits = (
-        loads.join(loads.groupBy("part").agg(F.sum("tokens").alias("size")), "part").withColumn("share", share)
-        .select("part", "source", "share", F.coalesce(owed, F.lit(0.0)).alias("credit"))
-    )
-    rows = chunks.unionByName(credits, allowMissingColumns=True)
+    rows = chunks.unionByName(opening_credits(loads, share), allowMissingColumns=True)
 
     def run(batches):
         rows = list(batches)

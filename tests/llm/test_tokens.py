@@ -172,3 +172,10 @@ def test_rare_languages_are_learned_whole(spark):
     langs, _, prior = language_id.learn(docs, rows=20)
     assert langs == ["de", "en", "es"]
     assert np.allclose(np.exp(prior), [1 / 402, 400 / 402, 1 / 402])
+
+
+def test_a_source_is_owed_its_share_of_parts_without_it(spark):
+    loads = spark.createDataFrame([(0, "a", 100), (1, "a", 100), (2, "a", 60), (2, "b", 40), (3, "b", 10)], "part int, source string, tokens long")
+    share = F.when(F.col("source") == "a", 0.75).otherwise(0.25)
+    got = {(r.part, r.source): r.credit for r in packing.opening_credits(loads, share).collect()}
+    assert got == {(0, "a"): 0, (1, "a"): -25, (2, "a"): -50, (2, "b"): 50, (3, "b"): 35}
