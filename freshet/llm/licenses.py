@@ -61,7 +61,12 @@ def word_hashes(text: bytes) -> np.ndarray:
         inside = np.concatenate([[False], _IN_WORD[raw], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, stops = edges[::2], edges[1::2]
-        found.append(span_hashes(running_sum(raw), starts, stops))
+        hashes = span_hashes(running_sum(raw), starts, stops)
+        if at and inside[1] and _IN_WORD[text[at - 1]]:  # the slice goes on with the last word
+            found[-1][-1] = found[-1][-1:] * np.uint64(0xD6E8FEB86659FD93) + hashes[:1]
+            hashes = hashes[1:]
+        if len(hashes):
+            found.append(hashes)
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 

@@ -179,3 +179,9 @@ def test_a_source_is_owed_its_share_of_parts_without_it(spark):
     share = F.when(F.col("source") == "a", 0.75).otherwise(0.25)
     got = {(r.part, r.source): r.credit for r in packing.opening_credits(loads, share).collect()}
     assert got == {(0, "a"): 0, (1, "a"): -25, (2, "a"): -50, (2, "b"): 50, (3, "b"): 35}
+
+
+def test_a_word_longer_than_a_slice_is_one_word(spark):
+    rows = [(i, "x" * n + " mit license") for i, n in enumerate([5_000_000, 9_000_000, (1 << 22) - 1, 1 << 22])]
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.n_words, r.first_word, r.last_word) for r in got] == [(3, 1, 1)] * 4
