@@ -26,7 +26,7 @@ BUCKETS = 1 << 15
 TRAINING_ROWS = 20_000
 #: Characters turned into n-grams at a time.
 SLICE_CHARS = 1 << 19
-_LETTER = re.compile(r"[^\W\d_]")
+_PLAIN_LETTER = re.compile("[A-Za-z]")
 
 
 def gram_buckets(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -45,6 +45,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; numerals such as ½ are none."""
+    return text is not None and (_PLAIN_LETTER.search(text) is not None or any(map(str.isalpha, text)))
+
+
 def _slices(text: str) -> Iterator[np.ndarray]:
     for at in range(0, max(1, len(text)), SLICE_CHARS):
         yield code_points(text[at : at + SLICE_CHARS])
@@ -99,7 +104,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) ->
             names, scores = [], []
             for cell in batch["text"]:
                 text = cell.as_py()
-                if not langs or text is None or not _LETTER.search(text):
+                if not langs or not has_letter(text):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
@@ -121,7 +126,7 @@ def with_letters(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array([_LETTER.search(cell.as_py() or "") is not None for cell in batch["text"]], pa.bool_()))
+            yield batch.filter(pa.array([has_letter(cell.as_py()) for cell in batch["text"]], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

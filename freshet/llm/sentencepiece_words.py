@@ -27,8 +27,10 @@ MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Characters whose distinct words are encoded together.
 SLICE_CHARS = 1 << 21
-#: Words whose ids a task keeps for its next texts.
+#: Words whose ids a worker keeps for its next texts, as new and as many again from before.
 KNOWN_WORDS = 300_000
+#: Pairs of pieces whose merging a worker remembers.
+KNOWN_PAIRS = 500_000
 #: No piece joins a newline, or a blank that follows a word, with what stands before it.
 _WORD = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
@@ -48,6 +50,8 @@ class Pieces:
         for value, i in self.byte_ids.items():
             self.raw[i] = bytes((value,))
         self.apart: dict[int, bool] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging, again and again, the leftmost adjacent pair with the best score."""
@@ -62,46 +66,59 @@ class Pieces:
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word as 32-bit integers, found in one depth-first walk over their trie.
 
-        ``last`` holds the last piece of each prefix of the current word and
-        its id.  A character outside the vocabulary is a piece of its own.
+        ``begin`` and ``last`` hold where the last piece of each prefix of the
+        current word starts, and its id.  A character outside the vocabulary is
+        a piece of its own.
         """
-        found, before, last = {}, "", [("", 0)]
-        ids, apart, size = self.ids, self.apart, len(self.text)
+        found, before, begin, last = {}, "", [0], [0]
+        get, apart, size = self.ids.get, self.apart, len(self.text)
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
+            del begin[shared + 1 :], last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):  # exactly one piece fits, most often a short one
-                    piece = word[start:end]
-                    at = ids.get(piece)
-                    if at is None:
-                        if start < end - 1:
-                            continue
-                        at = size + ord(piece)
-                    if start:
-                        ahead, key = last[start]
-                        key = key << 21 | at
-                        fits = apart.get(key)
-                        if fits is None:
-                            fits = apart[key] = self.merged(ahead + piece) == [ahead, piece]
-                        if not fits:
-                            continue
-                    last.append((piece, at))
-                    break
+                start = end - 1
+                at = get(word[start])
+                if at is None:
+                    at = size + ord(word[start])
+                while start:  # exactly one piece fits, most often a short one
+                    key = last[start] << 21 | at
+                    fits = apart.get(key)
+                    if fits is None:
+                        ahead, piece = word[begin[start] : start], word[start:end]
+                        fits = apart[key] = self.merged(ahead + piece) == [ahead, piece]
+                    if fits:
+                        break
+                    start -= 1
+                    while (at := get(word[start:end])) is None:
+                        start -= 1
+                begin.append(start)
+                last.append(at)
             path, end = [], len(word)
             while end:
-                piece, at = last[end]
-                path += (at,) if at < size else [self.byte_ids[b] for b in reversed(piece.encode())]
-                end -= len(piece)
+                start, at = begin[end], last[end]
+                path += (at,) if at < size else [self.byte_ids[b] for b in reversed(word[start:end].encode())]
+                end = start
             path.reverse()
             found[word] = array("i", path).tobytes()
             before = word
         return found
 
+    def known_words(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of ``words`` at least; a word that keeps coming is worked out once."""
+        if len(self.recent) > KNOWN_WORDS:
+            self.older, self.recent = self.recent, {}
+        if len(self.apart) > KNOWN_PAIRS:
+            self.apart = {}
+        missing = words - self.recent.keys()
+        again = missing & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in again)
+        self.recent |= self.encode_words(missing - again)
+        return self.recent
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; byte pieces become the characters they spell."""
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -126,7 +143,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
 
     def run(batches):
-        pieces, known = load_pieces(model), {}
+        pieces = load_pieces(model)
         for batch in batches:
             at = 0
             while at < batch.num_rows:
@@ -135,10 +152,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
                     texts.append(batch["text"][at + len(texts)].as_py())
                     size += len(texts[-1] or "")
                 words = [marked_words(t or "") for t in texts]
-                distinct = {w for own in words for w in own}
-                if len(known) > KNOWN_WORDS:
-                    known = {}
-                known |= pieces.encode_words(distinct - known.keys())
+                known = pieces.known_words(set().union(*words))
                 encoded = [b"".join(map(known.__getitem__, own)) for own in words]
                 ends = np.cumsum([0, *map(len, encoded)], dtype=np.int64) // 4
                 flat = pa.array(np.frombuffer(b"".join(encoded), np.int32))

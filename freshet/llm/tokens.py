@@ -57,8 +57,8 @@ def line_tokens(docs: DataFrame, tokenizers: str) -> DataFrame:
     """Tokens of each line of each text: ``doc_id``, ``line`` from 0, ``start`` and ``n_bytes`` of its span, ``n_tokens``.
 
     A line holds its newline, and a text that ends with one has no empty last
-    line.  A null or empty text is one line without tokens.  Rows that repeat
-    a doc_id are counted each.  ``tokenizers`` is the folder of vocabularies.
+    line.  A null or empty text is one line without tokens.  The end-of-text
+    string inside a text is one token, as it is when texts are packed.  Rows that repeat a doc_id are counted each.  ``tokenizers`` is the folder of vocabularies.
     """
 
     def run(batches):
@@ -74,7 +74,7 @@ def line_tokens(docs: DataFrame, tokenizers: str) -> DataFrame:
                 sizes.append(len(ends))
                 starts.append(np.concatenate([[0], ends[:-1]]))
                 spans.append(np.diff(ends, prepend=0))
-                counts.append(attribute(lengths[encoding.encode_to_numpy(text, disallowed_special=())], ends))
+                counts.append(attribute(lengths[encoding.encode_to_numpy(text, allowed_special="all")], ends))
             line = np.concatenate([np.arange(n) for n in sizes]) if sizes else np.zeros(0, np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
             columns = [np.concatenate(c).astype(np.int64) if c else np.zeros(0, np.int64) for c in (starts, spans, counts)]

@@ -61,7 +61,7 @@ def learn(labelled: DataFrame, smoothing: float = 0.5) -> tuple[np.ndarray, list
         seen = [np.zeros((STATES, n), np.int64) for n in SIZES]
         for batch in batches:
             for text, states in zip(batch["text"].to_pylist(), batch["states"].to_pylist(), strict=True):
-                features = line_features((text or "").splitlines())
+                features = line_features((text or "").split("\n"))
                 if states and len(states) == len(features):
                     own = np.array(states)
                     np.add.at(moves, (np.append(STATES, own[:-1]), own), 1)
@@ -101,7 +101,7 @@ def turns(text: str, moves: np.ndarray, seen: list[np.ndarray]) -> list[dict]:
     A word before a colon is a marker if it is a known speaker or opens several
     turns; any other, as in "Note: ...", is the turn's own text.
     """
-    lines = text.splitlines()
+    lines = text.split("\n")
     states, out, gap = iter(viterbi(line_features(lines), moves, seen)), [], 0
     for line in lines:
         if not line.strip():

@@ -54,3 +54,20 @@ def test_without_known_languages_only_texts_without_letters_go(spark):
     rows = [(1, "some words", None), (2, None, None), (3, "12 34", None), (None, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {rows[0], rows[3]}
+
+
+def test_no_passage_of_over_fifty_words_stands_twice(spark):
+    rng = random.Random(10)
+
+    def prose(n):
+        return [rng.choice(["a", "an", "the", "tion", "ofther", "in", "was", "eronly"]) + rng.choice("xyzuvw") for _ in range(n)]
+
+    passages = [prose(51) for _ in range(6)]
+    rows = [(i, " ".join(prose(90) + passages[i % 6] + prose(90))) for i in range(24)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    seen = set()
+    for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect():
+        words = r.text.split()
+        own = {" ".join(words[i : i + 51]) for i in range(len(words) - 50)}
+        assert len(words) > 150 and not own & seen
+        seen |= own

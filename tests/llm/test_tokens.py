@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -50,9 +51,8 @@ def test_line_counts_add_up(docs, texts):
     counts = defaultdict(list)
     for r in tokens.line_tokens(docs, FOLDER).orderBy("doc_id", "line").collect():
         counts[r.doc_id].append(r)
-    encoding = tokens.load_encoding(FOLDER)
-    for i, text in enumerate(texts):
-        assert sum(r.n_tokens for r in counts[i]) == len(encoding.encode_ordinary(text or ""))
+    for i, (text, ids) in enumerate(zip(texts, library_ids(texts), strict=True)):
+        assert sum(r.n_tokens for r in counts[i]) == len(ids)
         assert [r.n_bytes for r in counts[i]] == [len(line.encode()) for line in re.findall(r"[^\n]*\n|[^\n]+$", text or "") or [""]]
 
 
@@ -119,6 +119,46 @@ def test_languages(spark, sf):
     assert got[4].lang_pred == got[5].lang_pred == "en" and 0 <= got[4].score <= 1
 
 
+def test_numerals_are_no_letters():
+    assert [language_id.has_letter(t) for t in (None, "", "12 ½ ²", "٣", "½ é", "日", "x" + "1" * 9)] == [False] * 4 + [True] * 3
+
+
+def test_words_that_keep_coming_are_worked_out_once(monkeypatch):
+    monkeypatch.setattr(sentencepiece_words, "KNOWN_WORDS", 3)
+    monkeypatch.setattr(sentencepiece_words, "KNOWN_PAIRS", 2)
+    pieces = sentencepiece_words.Pieces(os.path.join(FOLDER, sentencepiece_words.MODEL))
+    asked = []
+    encode_words = pieces.encode_words
+    monkeypatch.setattr(pieces, "encode_words", lambda words: asked.extend(words) or encode_words(words))
+    for n in range(6):
+        words = {"▁the", *(f"▁word{n}{c}" for c in "ab")}
+        assert words <= pieces.known_words(words).keys()
+    assert asked.count("▁the") == 1
+    assert len(pieces.recent) + len(pieces.older) < 12
+
+
+def test_best_path_equals_trying_all_paths():
+    rng = np.random.default_rng(4)
+    moves = rng.normal(size=(transcripts.STATES + 1, transcripts.STATES))
+    features = transcripts.line_features(["User: a", "b", "c?", "- d"])
+    seen = [rng.normal(size=(transcripts.STATES, n)) for n in transcripts.SIZES]
+
+    def weight(path):
+        fits = sum(seen[k][s, features[i, k]] for i, s in enumerate(path) for k in range(len(seen)))
+        return fits + moves[transcripts.STATES, path[0]] + sum(moves[a, b] for a, b in itertools.pairwise(path))
+
+    best = max(itertools.product(range(transcripts.STATES), repeat=4), key=weight)
+    assert transcripts.viterbi(features, moves, seen) == list(best)
+
+
+def test_only_line_feeds_part_lines(spark):
+    # Invented chat turns.
+    talk = "User: How are you?\n\nAssistant: Fine.\n\nUser: Well.\n\nAssistant: Good."
+    model = transcripts.learn(spark.createDataFrame([(talk, [2, 4, 2, 4])] * 9, "text string, states array<int>"))
+    found = transcripts.turns("User: one\x0ctwo\u2028three\n\nAssistant: Fine.", *model)
+    assert [turn["text"] for turn in found] == ["one\x0ctwo\u2028three", "Fine."]
+
+
 def test_licenses(spark):
     rows = [
         "Released under the MIT License.", "the GENERAL-public, license and mit license; Apache\nLicense", None, "", "mit x license",
