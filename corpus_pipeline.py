@@ -16,6 +16,10 @@ from freshet.llm.shared import stored
 from freshet.sources.tables import read_table
 
 
+#: Bytes of a passage that may stand in one place only: less than 50 words take in almost any text.
+PASSAGE_BYTES = 200
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a letter, with ``lang`` filled in where it was missing and a language is known."""
     model = language_id.learn_from_documents(docs)
@@ -41,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without passages that also stand elsewhere; those with nothing left go."""
-    kept = repeated_passages.without_repeats(docs).where(F.length(F.trim("text")) > 0)
+    kept = repeated_passages.without_repeats(docs, PASSAGE_BYTES).where(F.length(F.trim("text")) > 0)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
