@@ -23,12 +23,15 @@ from freshet.functions.dates import validate_period
 from freshet.functions.urls import url_candidates
 from freshet.operators import answers as A
 from freshet.operators import cascade as C
+from freshet.operators import day_order as DO
+from freshet.operators import downloads as D
 from freshet.operators import enrich as N
 from freshet.operators import entities as E
 from freshet.operators import explain as X
 from freshet.operators import history as H
 from freshet.operators import pages as P
 from freshet.operators import periods as PE
+from freshet.operators import planning as PL
 from freshet.operators import responses as R
 from freshet.operators import review as V
 from freshet.operators import routing as RT
@@ -203,6 +206,11 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return _t(spark, folder, "responses")
 
 
+def _all_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored exchanges of the first crawl and of the follow-up crawl."""
+    return _responses(spark, folder).unionByName(_t(spark, folder, "followup_responses"))
+
+
 def text_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Per URL, the stored page to read."""
     return R.text_responses(_responses(spark, folder))
@@ -258,7 +266,7 @@ def rank_sublinks(spark: SparkSession, folder: str) -> DataFrame:
 
 def subpage_dates(spark: SparkSession, folder: str) -> DataFrame:
     """For pages without a date, the latest date among their ranked sub-pages (one hop)."""
-    parsed = RN.stored(_parsed(spark, folder))
+    parsed = RN.stored(P.parse_pages(R.text_responses(_all_responses(spark, folder))))
     dated = RN.stored(P.page_dates_of(parsed, DEFAULT_AS_OF))
     return P.subpage_dates(dated, P.rank_sublinks(parsed))
 
@@ -271,6 +279,11 @@ def rendered_page_dates(spark: SparkSession, folder: str) -> DataFrame:
     return P.rendered_page_dates(rendered, answers.filter(F.col("task") == A.PAGE_TASK))
 
 
+def slash_dates_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric page dates such as 03/04/2024, read in the day order that their host uses elsewhere."""
+    return DO.slash_dates_by_host(RN.stored(_parsed(spark, folder).select("url", "text")), DEFAULT_AS_OF)
+
+
 # ---------------------------------------------------------------- responses and answers
 
 
@@ -412,6 +425,18 @@ def preview_files(spark: SparkSession, folder: str) -> DataFrame:
     return PE.preview_files(cells, PE.header_stats(cells))
 
 
+def inspect_download_cells(spark: SparkSession, folder: str, cells: DataFrame) -> DataFrame:
+    """How far every download is dated, from the cells read from its file and the recorded model replies.
+
+    The questions that still need a reply, a preview per file without a layout
+    and all values per file without a latest one, are written as prompts under the shared folder.
+    """
+    cells, answers = RN.stored(cells), _t(spark, folder, "model_answers")
+    inspected = RN.stored(D.inspect_downloads(_t(spark, folder, "downloads"), cells, answers, DEFAULT_AS_OF))
+    N.file_prompts(inspected, cells, answers).write.parquet(fresh_dir(spark, "file-questions"))
+    return inspected.select("file_id", "url", "status", "latest", "date")
+
+
 def validate_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Validated period text of each distinct value in a period-named column."""
     names = ("year", "date", "period", "observationdate", "refdate", "referenceperiod", "timeperiod")
@@ -766,6 +791,19 @@ def stale_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return H.stale_datasets(_t(spark, folder, "run_history"), _t(spark, folder, "release_cadences"), DEFAULT_AS_OF)
 
 
+def plan_next_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets that the next live run should check, and why; their ids are also written as that run's id list."""
+    entities = E.usable_rows(_sources(spark, folder))
+    plan = RN.stored(PL.plan_next_run(entities, _history(spark, folder), _t(spark, folder, "release_cadences"), DEFAULT_AS_OF))
+    plan.select("provenance").write.parquet(fresh_dir(spark, "next-run-ids"))
+    return plan
+
+
+def freshness_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, how many datasets had a known refresh date and how many were overdue."""
+    return PL.freshness_trend(_history(spark, folder), _t(spark, folder, "release_cadences"))
+
+
 def _saved(df: DataFrame, label: str) -> DataFrame:
     """Answers from outside, written before anything reads them, so that none is asked for twice."""
     path = fresh_dir(df.sparkSession, label)
@@ -786,13 +824,20 @@ def fetch_responses(spark: SparkSession, folder: str, transport: N.Transport = N
     return have.unionByName(_saved(N.fetch_responses(reqs, stored, transport), "fetched-responses"))
 
 
+def retry_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose last attempt failed for a passing reason, so that the next crawl makes them again."""
+    first, later = (_t(spark, folder, name).withColumn("source", F.lit(i)) for i, name in enumerate(("responses", "followup_responses")))
+    return R.open_failures(first.unionByName(later))
+
+
 def infer_answers(spark: SparkSession, folder: str, model: N.Model = N.offline_model) -> DataFrame:
-    """Stored and new page-date model answers for every page without a date."""
+    """Stored and new model answers for pages without a date and downloads without a layout or latest value."""
     parsed = _parsed(spark, folder)
     dated = P.page_dates_of(parsed, DEFAULT_AS_OF)
     unresolved = parsed.join(dated.filter(F.col("date").isNull()).select("url"), "url", "left_semi")
-    prompts = N.page_prompts(unresolved)
-    stored = _t(spark, folder, "model_answers")
+    stored, cells = _t(spark, folder, "model_answers"), _cells(spark, folder)
+    inspected = RN.stored(D.inspect_downloads(_t(spark, folder, "downloads"), cells, stored, DEFAULT_AS_OF))
+    prompts = RN.stored(N.page_prompts(unresolved).unionByName(N.file_prompts(inspected, cells, stored)))
     have = stored.join(prompts.select("key", "task"), ["key", "task"], "left_semi")
     return have.unionByName(_saved(N.infer_answers(prompts, stored, model), "model-answers"))
 

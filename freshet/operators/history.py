@@ -241,6 +241,23 @@ def backfill_misses(prior: DataFrame, retries: DataFrame, key: str = "serial_no"
     return out
 
 
+def refresh_day(column: str) -> Column:
+    """A refresh date's text as a day: a bare year is its first one, and what is no date is null."""
+    text = F.col(column)
+    whole = F.when(text.rlike(r"\A[0-9]{4}\z"), F.concat(text, F.lit("-01-01"))).when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text)
+    return whole.try_cast("date")
+
+
+def _known_by(moment: str, as_of) -> Column:
+    return F.col(moment) < F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp")
+
+
+def newest_refresh_dates(history: DataFrame, as_of) -> DataFrame:
+    """``(provenance, refresh_date)``: each dataset's newest refresh date known and reached by the day ``as_of``."""
+    known = history.where(F.col("date_found") & _known_by("run_timestamp", as_of)).select("provenance", refresh_day("last_refresh_date").alias("refresh_date"))
+    return known.where(F.col("refresh_date") <= F.lit(as_of).cast("date")).groupBy("provenance").agg(F.max("refresh_date").alias("refresh_date"))
+
+
 def stale_datasets(history: DataFrame, cadences: DataFrame, as_of, default_days: int = 365) -> DataFrame:
     """Datasets whose newest refresh date is older than their release cadence allows on the day ``as_of``.
 
@@ -248,18 +265,10 @@ def stale_datasets(history: DataFrame, cadences: DataFrame, as_of, default_days:
     year stands for its first day; later dates and texts that are no date are
     ignored.  Without a cadence a dataset may be ``default_days`` old.
     """
-    day = F.lit(as_of).cast("date")
-    known_by = lambda moment: F.col(moment) < F.date_add(day, 1).cast("timestamp")
-    text = F.col("last_refresh_date")
-    whole = F.when(text.rlike(r"^\d{4}$"), F.concat(text, F.lit("-01-01"))).when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text)
-    newest = (
-        history.where(F.col("date_found") & known_by("run_timestamp")).select("provenance", whole.try_cast("date").alias("refresh_date"))
-        .where(F.col("refresh_date") <= day).groupBy("provenance").agg(F.max("refresh_date").alias("refresh_date"))
-    )
     latest = F.min(F.struct((-F.unix_micros("stated_at")).alias("age"), F.col("cadence_days").isNull().alias("irregular"), "cadence_days"))
-    stated = cadences.where(known_by("stated_at")).groupBy("provenance").agg(latest["cadence_days"].alias("cadence_days"))
-    aged = newest.join(stated, "provenance", "left").select(
-        "provenance", "refresh_date", F.datediff(day, "refresh_date").alias("age_days"), "cadence_days",
+    stated = cadences.where(_known_by("stated_at", as_of)).groupBy("provenance").agg(latest["cadence_days"].alias("cadence_days"))
+    aged = newest_refresh_dates(history, as_of).join(stated, "provenance", "left").select(
+        "provenance", "refresh_date", F.datediff(F.lit(as_of).cast("date"), "refresh_date").alias("age_days"), "cadence_days",
         F.coalesce("cadence_days", F.lit(default_days)).alias("max_age_days"))
     return aged.where("age_days > max_age_days")
 

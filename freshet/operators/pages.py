@@ -141,6 +141,12 @@ def meta_hit(metas: Column, as_of=None, names: tuple[str, ...] = META_NAMES) ->
 
 # ---------------------------------------------------------------- daily feeds
 
+def _any_of(phrases) -> str:
+    """A pattern for any of the phrases, longest first, with any white space between words."""
+    ordered = sorted(phrases, key=len, reverse=True)
+    return "(?:" + "|".join(r"\s+".join(p.split()) for p in ordered) + ")"
+
+
 # URL fragments of continuously updated rate-release feeds (the US central
 # bank's H.15 pages, plus a stand-in used by tests).
 DAILY_ALLOW_LIST = (
@@ -148,7 +154,8 @@ DAILY_ALLOW_LIST = (
     "federalreserve.gov/datadownload/choose.aspx?rel=h15",
     "reservebank.example/releases/h15",
 )
-DAILY_PHRASE = r"(?iU)\(daily\)|updated\s+daily|updated\s+every\s+business\s+day|updated\s+each\s+business\s+day"
+#: How a page near its top announces a new release each day.
+DAILY_PHRASE = "(?iU)" + _any_of((r"\(daily\)", "updated daily", "updated every business day", "updated each business day"))
 _LONG_DATE = r"\p{L}+\s+\d{1,2},?\s*\d{4}"
 # The release date that a daily page writes behind its cadence mark.
 DAILY_TITLE = rf"(?iU)\(daily\)\s*-\s*({_LONG_DATE})"
@@ -193,12 +200,6 @@ PAGE_WORDS = ("page", "html", "web", "website", "last")
 REVISION_WORDS = ("revised", "updated", "modified")
 
 
-def _any_of(phrases) -> str:
-    """A pattern for any of the phrases, longest first, with any white space between words."""
-    ordered = sorted(phrases, key=len, reverse=True)
-    return "(?:" + "|".join(r"\s+".join(p.split()) for p in ordered) + ")"
-
-
 def _update_phrases() -> list[str]:
     plain = [f"{opening} {word}".strip() for opening, words in UPDATE_PHRASES.items() for word in words]
     return plain + [f"{p} {RELEASE_LINK}" for p in plain if p.split()[-1].startswith(("release", "publish"))]
@@ -375,17 +376,18 @@ def subpage_dates(page_dates: DataFrame, sublinks: DataFrame) -> DataFrame:
     """For dateless pages, the latest date among their ranked links (best rank on ties)."""
     dateless = page_dates.filter(F.col("date").isNull()).select("url")
     dated = page_dates.filter(F.col("date").isNotNull()).select(
-        F.col("url").alias("link"), F.col("date").alias("ldate"), F.col("source").alias("lsource")
+        F.col("url").alias("link"), F.col("date").alias("ldate"), F.col("source").alias("lsource"), F.col("cadence").alias("lcadence")
     )
     cand = sublinks.join(dateless, "url", "left_semi").join(dated, "link")
     best = cand.groupBy("url").agg(
-        F.max_by(F.struct("ldate", "lsource", "link"), F.struct(F.col("ldate"), -F.col("rank"))).alias("b")
+        F.max_by(F.struct("ldate", "lsource", "link", "lcadence"), F.struct(F.col("ldate"), -F.col("rank"))).alias("b")
     )
     return best.select(
         "url",
         F.col("b.ldate").alias("date"),
         F.concat(F.col("b.lsource"), F.lit(" (sub:"), F.col("b.link"), F.lit(")")).alias("source"),
         F.col("b.link").alias("link"),
+        F.col("b.lcadence").alias("cadence"),
     )
 
 

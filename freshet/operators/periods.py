@@ -130,19 +130,23 @@ def period_cells(cells: DataFrame) -> DataFrame:
 def _distinct_column_values(cells: DataFrame) -> DataFrame:
     v = strip_ws(F.col("value"))
     return (
-        period_cells(cells)
+        cells
         .select("file_id", "col_name", v.alias("value"))
         .filter(F.col("value").isNotNull() & (F.col("value") != ""))
         .distinct()
     )
 
 
-def distinct_periods(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct trimmed non-blank values of each ``single`` layout's column."""
+def distinct_periods(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = (), any_column: bool = False) -> DataFrame:
+    """Distinct trimmed non-blank values of each ``single`` layout's column.
+
+    With ``any_column`` a layout may name a column that the library's own rule never picks.
+    """
     chosen = layouts.filter(F.col("strategy") == SINGLE).select(
         *keys, "file_id", F.get(F.col("columns"), 0).alias("col_name")
     )
-    vals = _distinct_column_values(cells)
+    named = cells.join(chosen.select("file_id", "col_name").distinct(), ["file_id", "col_name"], "left_semi")
+    vals = _distinct_column_values(named if any_column else period_cells(cells))
     return chosen.join(vals, ["file_id", "col_name"]).select(
         *keys, "file_id", F.col("col_name").alias("column_name"), "value"
     )
@@ -151,12 +155,12 @@ def distinct_periods(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...]
 _NAN = ("nan", "none")
 
 
-def distinct_year_months(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def distinct_year_months(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = (), any_column: bool = False) -> DataFrame:
     """Distinct ``<year>-<month>`` (or ``<year>``) strings of each ``split`` layout, unpadded."""
     chosen = layouts.filter(F.col("strategy") == SPLIT).select(
         *keys, "file_id", F.get(F.col("columns"), 0).alias("ycol"), F.get(F.col("columns"), 1).alias("mcol")
     )
-    pc = period_cells(cells).select("file_id", "row_id", "col_name", strip_ws(F.col("value")).alias("v"))
+    pc = (cells if any_column else period_cells(cells)).select("file_id", "row_id", "col_name", strip_ws(F.col("value")).alias("v"))
     joined = pc.join(chosen, "file_id").filter((F.col("col_name") == F.col("ycol")) | (F.col("col_name") == F.col("mcol")))
     rows = joined.groupBy(*keys, "file_id", "ycol", "mcol", "row_id").agg(
         F.max(F.when(F.col("col_name") == F.col("ycol"), F.col("v"))).alias("y"),
@@ -172,10 +176,10 @@ def distinct_year_months(cells: DataFrame, layouts: DataFrame, keys: tuple[str,
     )
 
 
-def period_values(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def period_values(cells: DataFrame, layouts: DataFrame, keys: tuple[str, ...] = (), any_column: bool = False) -> DataFrame:
     """``(file_id, column_used, value)`` of single and split layouts together."""
-    single = distinct_periods(cells, layouts, keys).withColumnRenamed("column_name", "column_used")
-    return single.unionByName(distinct_year_months(cells, layouts, keys))
+    single = distinct_periods(cells, layouts, keys, any_column).withColumnRenamed("column_name", "column_used")
+    return single.unionByName(distinct_year_months(cells, layouts, keys, any_column))
 
 
 def latest_period(values: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

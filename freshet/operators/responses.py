@@ -241,6 +241,37 @@ def api_dates(responses: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- failed requests
+
+
+def passing_failure(status: int | None) -> bool:
+    """Whether a request that ended so may work later: no status, too many requests, or a server's fault."""
+    return status is None or status == 429 or 500 <= status <= 599
+
+
+def open_failures(exchanges: DataFrame) -> DataFrame:
+    """Requests (``url``, ``method``, ``variant``) whose last attempt failed for a passing reason.
+
+    Attempts are ordered by time, then id, then ``source`` where two tables
+    are read together.  ``n_failures``, ``first_failure`` and ``last_failure``
+    cover the attempts since the last answer, ``last_answer``; any other status is an answer, 403 and 404 included.
+    """
+    request = ["url", "method", "variant"]
+    source = F.col("source") if "source" in exchanges.columns else F.lit(0)
+    status = F.col("status")
+    failed = status.isNull() | (status == 429) | status.between(500, 599)
+    tried = exchanges.select(
+        *request, F.struct("fetched_at", "response_id", source.alias("source")).alias("at"), failed.alias("failed"),
+        F.coalesce(status.cast("string"), "error", F.lit("")).alias("outcome"),
+    )
+    answered = tried.groupBy(*request).agg(F.max(F.when(~F.col("failed"), F.col("at"))).alias("answer"))
+    since = tried.join(answered, request).where(F.col("answer").isNull() | (F.col("at") > F.col("answer")))
+    return since.groupBy(*request).agg(
+        F.count("*").alias("n_failures"), F.min("at.fetched_at").alias("first_failure"), F.max("at.fetched_at").alias("last_failure"),
+        F.max_by("outcome", "at").alias("outcome"), F.first("answer.fetched_at").alias("last_answer"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 TEXT_RESPONSES_SQL = """
@@ -252,3 +283,15 @@ SELECT url, response_id, status, body FROM (
          OR lower(content_type) LIKE '%text%')) x
 WHERE rn = 1
 """
+
+OPEN_FAILURES_SQL = """
+WITH tried AS (SELECT *, 0 AS source FROM responses UNION ALL SELECT *, 1 AS source FROM followup_responses),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY url, method, variant ORDER BY fetched_at, response_id, source) AS n,
+  status IS NULL OR status = 429 OR status BETWEEN 500 AND 599 AS failed FROM tried),
+answered AS (SELECT url, method, variant, coalesce(max(n) FILTER (WHERE NOT failed), 0) AS last,
+  arg_max(fetched_at, n) FILTER (WHERE NOT failed) AS last_answer FROM ordered GROUP BY url, method, variant)
+SELECT o.url, o.method, o.variant, count(*) AS n_failures, min(fetched_at) AS first_failure, max(fetched_at) AS last_failure,
+  arg_max(coalesce(CAST(status AS VARCHAR), error, ''), n) AS outcome, any_value(last_answer) AS last_answer
+FROM ordered o JOIN answered a ON a.url = o.url AND a.method = o.method AND a.variant = o.variant AND o.n > a.last
+GROUP BY o.url, o.method, o.variant
+"""

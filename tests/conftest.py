@@ -33,7 +33,8 @@ def _duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in ("graph_edges", "graph_nodes", "responses", "run_history", "attempt_logs", "catalog_entries",
-                 "agent_answers", "model_answers", "downloads", "file_cells", "period_labels", "triple_exports"):
+                 "agent_answers", "model_answers", "downloads", "file_cells", "period_labels", "triple_exports",
+                 "followup_responses", "release_cadences"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
