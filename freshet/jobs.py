@@ -29,6 +29,7 @@ from freshet.operators import enrich as N
 from freshet.operators import entities as E
 from freshet.operators import explain as X
 from freshet.operators import history as H
+from freshet.operators import page_cascade as PC
 from freshet.operators import pages as P
 from freshet.operators import periods as PE
 from freshet.operators import planning as PL
@@ -481,7 +482,13 @@ def live_cascade(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy result of every distinct catalog URL (tier cap 5)."""
     urls = _catalog(spark, folder).select("url").distinct()
-    return C.legacy_cascade(urls, _responses(spark, folder), _t(spark, folder, "model_answers"), DEFAULT_AS_OF)
+    return PC.legacy_cascade(urls, _responses(spark, folder), _t(spark, folder, "model_answers"), DEFAULT_AS_OF)
+
+
+def recrawl_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL of the catalog and its later delivery, dated anew after the follow-up crawl."""
+    both = [cat.scan_catalog(read_in_order(spark, folder, name)) for name in ("catalog_entries", "catalog_additions")]
+    return PC.recrawl(both[0].unionByName(both[1]), _responses(spark, folder), _t(spark, folder, "followup_responses"), _t(spark, folder, "model_answers"), DEFAULT_AS_OF)
 
 
 def _url_results(spark: SparkSession, folder: str, ents: DataFrame) -> DataFrame:

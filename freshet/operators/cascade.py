@@ -1,19 +1,15 @@
 """Tier cascades: from a table of URLs to one result row per URL.
 
-A cascade is a chain of left joins from the distinct URL table to the
-evidence each tier produces, followed by one ``CASE`` that picks the first
-tier with a date.  Every join is on ``url`` (or on the routed request URL), so
-each evidence table is shuffled once by URL and no URL is evaluated twice,
-however many entities share it.
+A cascade hands the distinct URLs from tier to tier, cheapest first, and each
+tier reads the evidence of those that are still undated.  Every join is on
+``url`` (or on the routed request URL), and no URL is evaluated twice, however
+many entities share it.
 
 ``live_cascade``   skip rules, then the commit handler (tier 0), then the
                    browser agent's latest session: a downloaded file (tier 2)
                    or the agent's own answer (tier 1).
-``legacy_cascade`` skip rules, the first matching source handler (tier 0),
-                   page and sub-page dates (tier 2) or the Last-Modified
-                   header when no page was obtained (tier 1), a text model
-                   (3), rendered pages (4), a browsing model (5) and finally
-                   the URL's vintage year; capped by ``tier_max``.
+
+The cascade over stored pages is in ``page_cascade``.
 """
 
 from __future__ import annotations
@@ -21,14 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.dates import as_date, let, validate_period
+from freshet.functions.dates import as_date, validate_period
 from freshet.functions.urls import DEFAULT_KG_SITE_HOST, is_catalog_url, is_site_home
 from freshet.operators import answers as A
-from freshet.operators import pages as P
 from freshet.operators import periods as PE
 from freshet.operators import responses as R
 from freshet.operators import routing as RT
-from freshet.session import checkpoint_root
+from freshet.session import stored
 
 CATALOG_REASON = "catalog/browse URL — no single dataset date exists"
 UNTRACKABLE_REASON = "no external source — not programmatically trackable"
@@ -68,31 +63,24 @@ def commit_tier(urls: DataFrame, responses: DataFrame, as_of=None, hosts: RT.Hos
                 profile: str = RT.LIVE) -> DataFrame:
     """``(url, handler, t0_date, t0_source)`` for URLs a handler of the live profile routes."""
     routed = RT.route_urls(urls, profile, hosts)
-    commits = R.commit_dates(responses, as_of).select(
-        RT.request_key(F.col("url")).alias("_req"), F.col("date").alias("t0_date"), F.col("source").alias("t0_source")
-    )
-    return routed.withColumn("_req", RT.request_key(F.col("request_url"))).join(commits, "_req", "left").select(
-        "url", "handler", "t0_date", "t0_source"
-    )
+    dates = RT.requested_dates(routed, R.commit_dates(responses, as_of)).withColumnsRenamed({"date": "t0_date", "source": "t0_source"})
+    return routed.select("url", "handler").join(dates, "url", "left")
 
 
-def session_outcomes(agent_answers: DataFrame, files: DataFrame, as_of=None) -> DataFrame:
-    """Per URL, its latest agent session judged: a valid downloaded-file period or agent answer.
+def session_outcomes(agent_answers: DataFrame, cells: DataFrame, as_of=None) -> DataFrame:
+    """Per URL, its latest agent session with the period of its download, and the latest reply's answer.
 
     Columns: url, downloaded_file, steps_used, error, action_trace,
-    t1_date, t1_source (from the reply), t2_date, t2_column (from the file).
+    t1_date, t1_source (from the latest session that has a reply), t2_date, t2_column
+    (from the file that the latest session downloaded).  Only downloaded files are dated.
     """
-    sessions = A.latest_sessions(agent_answers)
-    f = files.select(F.col("file_id").alias("downloaded_file"), F.col("validated").alias("t2_date"),
-                     F.col("column_used").alias("t2_column"))
-    reply_date = A.agent_reply_date(F.col("raw_reply"), as_of)
-    return sessions.join(f, "downloaded_file", "left").select(
-        "url", "downloaded_file", "steps_used", "error", "action_trace", "raw_reply",
-        F.when(F.col("raw_reply").isNotNull(), reply_date).alias("t1_date"),
-        F.when(F.col("raw_reply").isNotNull() & reply_date.isNotNull(), A.agent_reply_source(F.col("raw_reply"))).alias("t1_source"),
-        F.when(F.col("downloaded_file").isNotNull(), F.col("t2_date")).alias("t2_date"),
-        F.when(F.col("downloaded_file").isNotNull() & F.col("t2_date").isNotNull(), F.col("t2_column")).alias("t2_column"),
-    )
+    sessions = stored(A.latest_sessions(agent_answers))
+    wanted = sessions.select(F.col("downloaded_file").alias("file_id")).where("file_id is not null").distinct()
+    files = file_results(cells.join(wanted, "file_id", "left_semi"), as_of).where("validated is not null").select(
+        F.col("file_id").alias("downloaded_file"), F.col("validated").alias("t2_date"), F.col("column_used").alias("t2_column"))
+    replies = A.agent_answer_dates(agent_answers, as_of).select("url", F.col("date").alias("t1_date"), F.col("source").alias("t1_source"))
+    return sessions.join(files, "downloaded_file", "left").join(replies, "url", "left").select(
+        "url", "downloaded_file", "steps_used", "error", "action_trace", "t1_date", "t1_source", "t2_date", "t2_column")
 
 
 def live_cascade_detail(urls: DataFrame, responses: DataFrame, agent_answers: DataFrame, cells: DataFrame,
@@ -103,14 +91,16 @@ def live_cascade_detail(urls: DataFrame, responses: DataFrame, agent_answers: Da
     ``urls`` holds distinct non-empty URLs.  Besides the result columns the
     rows carry ``skip``, ``handler``, the session's ``downloaded_file``,
     ``action_trace``, ``steps_used`` and ``error``, and the file's
-    ``column_used``, which the explanation jobs read.
+    ``column_used``, which the explanation jobs read.  Sessions and files are read
+    only for URLs that no commit has dated.
     """
     hi = as_date(as_of)
     flags = skip_flags(urls, kg_host)
-    t0 = commit_tier(urls, responses, hi, hosts)
-    files = file_results(cells, hi)
-    sess = session_outcomes(agent_answers, files, hi)
-    j = flags.join(t0, "url", "left").join(sess, "url", "left")
+    t0 = commit_tier(flags.where("skip is null"), responses, hi, hosts)
+    first = stored(flags.join(t0, "url", "left"))
+    left = first.where("skip is null and t0_date is null").select("url")
+    sess = session_outcomes(agent_answers.join(left, "url", "left_semi"), cells, hi)
+    j = first.join(sess, "url", "left")
 
     skipped = F.col("skip").isNotNull()
     t0_tried = F.col("handler").isNotNull()
@@ -234,150 +224,3 @@ def entity_fallback(entities: DataFrame, results: DataFrame) -> DataFrame:
         *[F.col("p_" + c) for c in cols],
         *[F.col("f_" + c) for c in cols],
     )
-
-
-# ---------------------------------------------------------------- legacy cascade
-
-
-def legacy_evidence(urls: DataFrame, responses: DataFrame, model_answers: DataFrame, as_of=None,
-                    hosts: RT.Hosts = RT.DEFAULT_HOSTS, allow: tuple[str, ...] = P.DAILY_ALLOW_LIST) -> DataFrame:
-    """Every legacy tier's evidence per URL, one column group per tier.
-
-    Handler requests are looked up among the stored responses by their
-    decoded request URL; page, header, model and rendered-page evidence by
-    the URL itself.
-    """
-    hi = as_date(as_of)
-    routed = RT.route_urls(urls, RT.LEGACY, hosts).withColumn("_req", RT.request_key(F.col("request_url")))
-
-    def by_request(df: DataFrame, name: str) -> DataFrame:
-        return df.select(RT.request_key(F.col("url")).alias("_req"), F.struct(
-            F.col("date").alias("date"), F.col("source").alias("source")).alias(name))
-
-    hdr = R.header_dates(responses, hi)
-    redirect = RT.redirect_header_dates(urls, hdr, RT.default_redirect_rules(hosts)).select(
-        "url", F.struct("date", "source").alias("h_redirect"))
-    handler_hits = (
-        routed.join(by_request(R.cmr_revision_dates(responses, hi), "h_cmr"), "_req", "left")
-        .join(by_request(R.ckan_modified_dates(responses, hi), "h_ckan"), "_req", "left")
-        .join(by_request(R.nested_key_dates(responses, hi), "h_nested"), "_req", "left")
-        .join(by_request(R.commit_dates(responses, hi), "h_commit"), "_req", "left")
-        .join(by_request(R.listing_dates(responses, hi), "h_listing"), "_req", "left")
-    )
-    h = F.col("handler")
-    handler_hit = (
-        F.when(h == "climate_collection", F.col("h_cmr"))
-        .when(h == "hdx_package", F.col("h_ckan"))
-        .when(h == "portal_snippet", F.col("h_nested"))
-        .when(h == "code_tree", F.col("h_commit"))
-        .when(h == "ftp_listing", F.col("h_listing"))
-    )
-    handlers = handler_hits.select("url", "handler", handler_hit.alias("h_hit"))
-
-    pages = R.text_responses(responses)
-    parsed = P.parse_pages(pages, keep=("url", "body"))
-    checkpoint_root(parsed.sparkSession)
-    parsed = parsed.checkpoint(eager=True)
-    pd_ = P.page_dates_of(parsed, hi, allow).join(parsed.select("url", F.length("body").alias("_len")), "url")
-    pd_ = pd_.checkpoint(eager=True)
-    sub = P.subpage_dates(pd_.select("url", "date", "source"), P.rank_sublinks(parsed))
-    page = pd_.join(sub.select("url", F.struct("date", "source").alias("sub")), "url", "left").select(
-        "url",
-        F.lit(True).alias("has_html"),
-        (F.coalesce(F.col("_len"), F.lit(0)) > 0).alias("html_nonempty"),
-        F.when(F.col("date").isNotNull(), F.struct("date", "source")).otherwise(F.col("sub")).alias("page_hit"),
-    )
-    models = A.text_answer_dates(model_answers, hi, allow)
-    text_model = models.filter(F.col("task") == A.PAGE_TASK).select("url", F.struct("date", "source").alias("m3"))
-    browse_model = models.filter(F.col("task") == A.BROWSE_TASK).select("url", F.struct("date", "source").alias("m5"))
-    rendered_parsed = P.parse_pages(P.rendered_pages(responses))
-    rendered = P.rendered_page_dates(
-        P.page_dates_of(rendered_parsed, hi, allow), models.filter(F.col("task") == A.PAGE_TASK)
-    ).select("url", F.struct("date", "source").alias("r4"))
-    vintage = RT.vintage_years(urls, hi).select("url", F.struct(F.col("year").alias("date"), "source").alias("v0"))
-    header = hdr.select("url", F.struct("date", "source").alias("hdr"))
-    return (
-        urls.join(handlers, "url", "left").join(redirect, "url", "left").join(header, "url", "left")
-        .join(page, "url", "left").join(text_model, "url", "left").join(rendered, "url", "left")
-        .join(browse_model, "url", "left").join(vintage, "url", "left")
-    )
-
-
-def legacy_cascade(urls: DataFrame, responses: DataFrame, model_answers: DataFrame, as_of=None,
-                   tier_max: int = 5, hosts: RT.Hosts = RT.DEFAULT_HOSTS,
-                   kg_host: str = DEFAULT_KG_SITE_HOST, allow: tuple[str, ...] = P.DAILY_ALLOW_LIST) -> DataFrame:
-    """One legacy result per distinct URL: ``url, date, source, tier, tiers_attempted, reason``.
-
-    Order: skip rules; the first matching handler (a hit is tier 0, or tier 1
-    for a home page answered by a stand-in URL's header); then tiers 1 and 2
-    together: a page or sub-page date (tier 2) beats the Last-Modified
-    header, which counts (tier 1) only when no HTML page was obtained; tier 3
-    a text-model answer about a non-empty page; tier 4 a rendered page; tier
-    5 a browsing-model answer; last, with ``tier_max >= 5``, the vintage year
-    in the URL, which appends 0 to the attempted tiers.  Tiers above
-    ``tier_max`` are not attempted.
-    """
-    hi = as_date(as_of)
-    ev = legacy_evidence(urls, responses, model_answers, hi, hosts, allow)
-    flags = skip_flags(urls, kg_host)
-    j = ev.join(flags, "url", "left")
-    skipped = F.col("skip").isNotNull()
-    has_html = F.coalesce(F.col("has_html"), F.lit(False))
-    nonempty = F.coalesce(F.col("html_nonempty"), F.lit(False))
-
-    def step(reached: Column, hit: Column, part: str, date: Column, source: Column, tier) -> Column:
-        tier_col = tier if isinstance(tier, Column) else F.lit(tier)
-        return F.struct(F.coalesce(reached, F.lit(False)).alias("r"), F.coalesce(hit, F.lit(False)).alias("h"),
-                        F.lit(part).alias("p"), date.cast("string").alias("d"), source.alias("s"),
-                        tier_col.cast("long").alias("t"))
-
-    page = F.col("page_hit").isNotNull()
-    header_counts = ~has_html & F.col("hdr").isNotNull()
-    # Tiers in the order they are tried; a step is listed when reached, the first hit wins.
-    steps = [
-        step(F.col("handler").isNotNull() & (F.col("handler") != "kb_home"), F.col("h_hit").isNotNull(), "0",
-             _iso(F.col("h_hit.date")), F.col("h_hit.source"), 0),
-        step(F.col("handler") == "kb_home", F.col("h_redirect").isNotNull(), "0",
-             _iso(F.col("h_redirect.date")), F.col("h_redirect.source"), 1),
-    ]
-    if tier_max >= 1:
-        steps.append(step(F.lit(True), page | header_counts, "1,2",
-                          _iso(F.when(page, F.col("page_hit.date")).otherwise(F.col("hdr.date"))),
-                          F.when(page, F.col("page_hit.source")).otherwise(F.col("hdr.source")),
-                          F.when(page, F.lit(2)).otherwise(F.lit(1))))
-    if tier_max >= 3:
-        steps.append(step(nonempty, F.col("m3").isNotNull(), "3", _iso(F.col("m3.date")), F.col("m3.source"), 3))
-    if tier_max >= 4:
-        steps.append(step(F.lit(True), F.col("r4").isNotNull(), "4", _iso(F.col("r4.date")), F.col("r4.source"), 4))
-    if tier_max >= 5:
-        steps.append(step(F.lit(True), F.col("m5").isNotNull(), "5", _iso(F.col("m5.date")), F.col("m5.source"), 5))
-        steps.append(step(F.col("v0").isNotNull(), F.col("v0").isNotNull(), "0", F.col("v0.date"),
-                          F.col("v0.source"), 0))
-
-    def decide(arr: Column) -> Column:
-        indexed = F.transform(arr, lambda x, i: F.struct(i.alias("i"), x.alias("x")))
-
-        def with_winner(w: Column) -> Column:
-            upto = F.coalesce(w["i"], F.lit(1 << 20))
-            tried = F.filter(indexed, lambda e: e["x"]["r"] & (e["i"] <= upto))
-            label = F.array_join(F.transform(tried, lambda e: e["x"]["p"]), ",")
-            return F.struct(w["x"]["d"].alias("date"), w["x"]["s"].alias("source"), w["x"]["t"].alias("tier"),
-                            label.alias("tiers"))
-
-        return let(F.get(F.filter(indexed, lambda e: e["x"]["r"] & e["x"]["h"]), 0), with_winner)
-
-    j = j.withColumn("_res", let(F.array(*steps), decide))
-    tiers = F.when(skipped, F.lit("")).otherwise(F.col("_res.tiers"))
-    reason = (
-        F.when(F.col("skip") == "catalog", F.lit(CATALOG_REASON))
-        .when(F.col("skip") == "untrackable", F.lit(UNTRACKABLE_REASON))
-        .when(F.col("_res.tier").isNull(), _miss_reason(tiers))
-    )
-    return j.select(
-        "url",
-        F.when(~skipped, F.col("_res.date")).alias("date"),
-        F.when(~skipped, F.col("_res.source")).alias("source"),
-        F.when(~skipped, F.col("_res.tier")).cast("long").alias("tier"),
-        tiers.alias("tiers_attempted"),
-        reason.alias("reason"),
-    )

@@ -32,7 +32,7 @@ def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int |
     over several tasks; the numbers are stored right after they are given,
     so a retried task cannot change them.
     """
-    from freshet.session import checkpoint_root
+    from freshet.session import stored
 
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
@@ -40,11 +40,9 @@ def dense_number(df: DataFrame, keys: list[Column | str], out: str, start: int |
     if spread_ties:
         df = df.withColumn("_tie", F.rand(17))
         order = order + [F.col("_tie")]
-    checkpoint_root(spark)
-    ranged = (
+    ranged = stored(
         df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOW_BITS)

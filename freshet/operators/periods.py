@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import period_key, validate_period
 from freshet.functions.urls import strip_ws
-from freshet.session import checkpoint_root
+from freshet.session import stored
 
 # Column names (folded: lower case, no spaces or underscores) that hold the
 # observation period, in preference order.
@@ -107,9 +107,8 @@ def stored_layouts(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     the files hold, and every later step reads them several times, so they
     are written to the checkpoint folder instead of re-aggregating the cells.
     """
-    checkpoint_root(cells.sparkSession)
-    stats = header_stats(cells).checkpoint(eager=True)
-    layouts = detect_period_layout(stats).checkpoint(eager=True)
+    stats = stored(header_stats(cells))
+    layouts = stored(detect_period_layout(stats))
     return stats, layouts
 
 
@@ -284,8 +283,7 @@ def match_ground_truth(cells: DataFrame, stats: DataFrame, labels: DataFrame, ma
     layouts = step.select("file_id", F.explode(F.array(*[F.col(f"_t{t}") for t in range(1, max_tries + 1)])).alias("t")) \
         .select("file_id", F.col("t.try").alias("try"), "t.strategy", "t.columns")
     # Every later branch reads the tries; store them once (one row per labelled file and try).
-    checkpoint_root(layouts.sparkSession)
-    layouts = layouts.checkpoint(eager=True)
+    layouts = stored(layouts)
     sub_cells = cells.join(lab.select("file_id"), "file_id", "left_semi")
     values = file_latest(sub_cells, stats, layouts, keys=("try",))
     per_try = layouts.join(values, ["file_id", "try"], "left").join(lab, "file_id")

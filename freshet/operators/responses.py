@@ -58,6 +58,9 @@ def latest_responses(responses: DataFrame, method: str | None = None, variant: s
     return pick_latest(df.select(*cols), ["url"], _order())
 
 
+_PAGE_COLUMNS = ("url", "response_id", "fetched_at", "status", "body")
+
+
 def text_responses(responses: DataFrame) -> DataFrame:
     """Per URL, the latest raw GET response with a text or HTML body.
 
@@ -66,7 +69,7 @@ def text_responses(responses: DataFrame) -> DataFrame:
     """
     ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
     texty = (ct == "") | ct.contains("html") | ct.contains("text")
-    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty)
+    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty, cols=_PAGE_COLUMNS)
     return chosen.select("url", "response_id", "status", "body")
 
 
@@ -74,7 +77,7 @@ def text_responses_full(responses: DataFrame) -> DataFrame:
     """``text_responses`` with the fetch time kept, for incremental readers."""
     ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
     texty = (ct == "") | ct.contains("html") | ct.contains("text")
-    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty)
+    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty, cols=_PAGE_COLUMNS)
     return chosen.select("url", "response_id", "fetched_at", "status", "body")
 
 

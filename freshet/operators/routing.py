@@ -20,6 +20,7 @@ from freshet.functions.urls import percent_decode_keep_plus, strip_ws, url_autho
 
 LIVE = "live"
 LEGACY = "legacy"
+RECRAWL = "recrawl"
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ DEFAULT_HOSTS = Hosts()
 # Handler names in dispatch order.
 HANDLER_ORDER = ("kb_home", "climate_collection", "hdx_package", "portal_snippet", "code_tree", "ftp_listing")
 LIVE_HANDLERS = ("code_tree",)
+RECRAWL_HANDLERS = ("kb_home", "code_tree")
 
 
 def is_kb_home(url: Column, hosts: Hosts = DEFAULT_HOSTS) -> Column:
@@ -104,7 +106,7 @@ def _rules(hosts: Hosts) -> dict[str, tuple[Column, Column]]:
 
 
 def enabled_handlers(profile: str) -> tuple[str, ...]:
-    return LIVE_HANDLERS if profile == LIVE else HANDLER_ORDER
+    return {LIVE: LIVE_HANDLERS, RECRAWL: RECRAWL_HANDLERS}.get(profile, HANDLER_ORDER)
 
 
 def route_urls(urls: DataFrame, profile: str = LIVE, hosts: Hosts = DEFAULT_HOSTS) -> DataFrame:
@@ -130,6 +132,20 @@ def request_key(url: Column) -> Column:
     return percent_decode_keep_plus(url)
 
 
+def requested_dates(routed: DataFrame, dates: DataFrame) -> DataFrame:
+    """``(url, date, source)`` for routed URLs whose request was answered with a date.
+
+    ``dates`` has ``url, date, source`` of stored requests, and ``handler`` where
+    handlers differ.  Requests match however their paths are encoded; of several
+    stored forms the one written like the request counts, then the newest date.
+    """
+    on = ["_request", "handler"] if "handler" in dates.columns else ["_request"]
+    stored = dates.withColumn("_request", request_key(F.col("url"))).withColumnRenamed("url", "_stored")
+    both = routed.select("url", "handler", "request_url").withColumn("_request", request_key(F.col("request_url"))).join(stored, on)
+    best = F.max_by(F.struct("date", "source"), F.struct(F.col("_stored") == F.col("request_url"), "date", "_stored"))
+    return both.groupBy("url").agg(best.alias("best")).select("url", "best.*")
+
+
 # A survey table id with a five-year vintage, such as ACSST5Y2022.
 VINTAGE_PATTERN = r"[A-Z]{2,6}5Y(\d{4})"
 SOURCE_VINTAGE = "url:tid-vintage-year"

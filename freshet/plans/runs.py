@@ -28,8 +28,9 @@ from freshet.operators import cascade as C
 from freshet.operators import entities as E
 from freshet.operators import explain as X
 from freshet.operators import history as H
+from freshet.operators import page_cascade as PC
 from freshet.operators import routing as RT
-from freshet.session import checkpoint_root
+from freshet.session import stored
 from freshet.sinks import history as S
 
 RESULT_ROW_COLUMNS = [
@@ -48,12 +49,6 @@ class Evidence:
     cells: DataFrame
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back (lineage cut)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def url_seconds(responses: DataFrame) -> DataFrame:
     """Recorded request time per URL: the sum of its stored exchanges' seconds."""
     return responses.groupBy("url").agg(F.sum("elapsed_sec").alias("time_to_execute_sec"))
@@ -234,7 +229,7 @@ def legacy_run(spark: SparkSession, scanned: DataFrame, responses: DataFrame, mo
     if cfg.prior_history is not None and cfg.prior_run is not None:
         urls = H.resume_urls(urls, cfg.prior_history, cfg.prior_run)
     results = stored(
-        C.legacy_cascade(urls, responses, model_answers, cfg.as_of, cfg.tier_max, cfg.hosts, cfg.kg_host)
+        PC.legacy_cascade(urls, responses, model_answers, cfg.as_of, cfg.tier_max, cfg.hosts, cfg.kg_host)
         .join(url_seconds(responses), "url", "left")
     )
     firsts = H.first_appearances(scanned)
@@ -277,8 +272,7 @@ def retry_outcomes(urls: DataFrame, agent_answers: DataFrame, cells: DataFrame,
     when the session found nothing usable.
     """
     hi = as_date(as_of)
-    files = C.file_results(cells, hi)
-    sess = C.session_outcomes(agent_answers.join(urls.select("url"), "url", "left_semi"), files, hi)
+    sess = C.session_outcomes(agent_answers.join(urls.select("url"), "url", "left_semi"), cells, hi)
     t2 = F.col("t2_date").isNotNull()
     t1 = F.col("t1_date").isNotNull()
     return sess.select(

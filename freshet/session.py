@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "freshet", shuffle_partitions: int | None = None,
@@ -56,3 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared work folder for one job run."""
     return f"{checkpoint_root(spark)}/freshet/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """``df`` written once under the shared work folder and read back, so that later steps neither repeat it nor depend on lost executors.
+
+    A checkpoint would work out every row twice: once to count it and once to write it.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

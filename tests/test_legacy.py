@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from freshet.operators import cascade as C
+from freshet.operators import page_cascade as PC
 
 AS_OF = dt.date(2026, 7, 10)
 TS = dt.datetime(2026, 1, 1)
@@ -45,7 +46,7 @@ def _frames(spark):
 def _run(spark, tier_max):
     responses, answers = _frames(spark)
     urls = spark.createDataFrame([(u,) for u in (REPO, PAGE, HDR, BOTH, MODEL, VINT, NONE)], "url string")
-    return {r["url"]: tuple(r)[1:] for r in C.legacy_cascade(urls, responses, answers, AS_OF, tier_max).collect()}
+    return {r["url"]: tuple(r)[1:] for r in PC.legacy_cascade(urls, responses, answers, AS_OF, tier_max).collect()}
 
 
 def test_legacy_order(spark):
