@@ -28,7 +28,7 @@ MODEL = "piece_bpe_32k.model"
 #: Characters whose distinct words are encoded together.
 SLICE_CHARS = 1 << 21
 #: Words whose ids a worker keeps for its next texts, as new and as many again from before.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 250_000
 #: Pairs of pieces whose merging a worker remembers.
 KNOWN_PAIRS = 500_000
 #: No piece joins a newline, or a blank that follows a word, with what stands before it.
