@@ -41,14 +41,19 @@ def usable_rows(sources: DataFrame) -> DataFrame:
     )
 
 
+def usable_urls(sources: DataFrame) -> DataFrame:
+    """The non-empty primary and fallback URLs of the kept source rows, repeats included."""
+    rows = usable_rows(sources)
+    both = rows.select(F.explode(F.array("primary_url", "fallback_url")).alias("url"))
+    return both.filter(F.col("url") != "")
+
+
 def entity_url_set(sources: DataFrame) -> DataFrame:
     """The distinct non-empty primary and fallback URLs of the kept source rows.
 
     The same set as the URLs of ``usable_entities``, without numbering the rows.
     """
-    rows = usable_rows(sources)
-    both = rows.select(F.explode(F.array("primary_url", "fallback_url")).alias("url"))
-    return both.filter(F.col("url") != "").distinct()
+    return usable_urls(sources).distinct()
 
 
 def select_entities(entities: DataFrame, ids) -> DataFrame:

@@ -58,27 +58,20 @@ def latest_responses(responses: DataFrame, method: str | None = None, variant: s
     return pick_latest(df.select(*cols), ["url"], _order())
 
 
-_PAGE_COLUMNS = ("url", "response_id", "fetched_at", "status", "body")
-
-
-def text_responses(responses: DataFrame) -> DataFrame:
-    """Per URL, the latest raw GET response with a text or HTML body.
+def text_pages(responses: DataFrame) -> DataFrame:
+    """Every raw GET response with a text or HTML body.
 
     The content type must be null, empty, or contain ``html`` or ``text``;
     the status is not checked, so error pages are read like any page.
     """
     ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
     texty = (ct == "") | ct.contains("html") | ct.contains("text")
-    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty, cols=_PAGE_COLUMNS)
-    return chosen.select("url", "response_id", "status", "body")
+    return responses.filter((F.col("method") == "GET") & (F.col("variant") == "raw") & F.col("body").isNotNull() & texty)
 
 
-def text_responses_full(responses: DataFrame) -> DataFrame:
-    """``text_responses`` with the fetch time kept, for incremental readers."""
-    ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
-    texty = (ct == "") | ct.contains("html") | ct.contains("text")
-    chosen = latest_responses(responses, "GET", "raw", with_body=True, where=texty, cols=_PAGE_COLUMNS)
-    return chosen.select("url", "response_id", "fetched_at", "status", "body")
+def text_responses(responses: DataFrame) -> DataFrame:
+    """The latest of each URL's ``text_pages``."""
+    return latest_responses(text_pages(responses), cols=("url", "response_id", "fetched_at", "status", "body")).drop("fetched_at")
 
 
 def header_values(responses: DataFrame, as_of=None) -> DataFrame:
