@@ -3,8 +3,9 @@
 A notice is a list of words.  Each word pair of a text that also stands in a
 notice is a vote for the difference of the two positions, its diagonal.
 Votes on neighbouring diagonals merge into a span, so a notice with a word
-more or less is still found, and a span counts if enough different places of
-the notice occur in it.  Short phrases are notices that must match whole.
+more or less is still found.  A span counts if enough different places of the
+notice occur in it and if the text's own words, compared one by one, follow the
+notice.  Short phrases are notices that must match whole.
 """
 
 from __future__ import annotations
@@ -22,17 +23,26 @@ from freshet.sources.tables import read_table
 
 #: Phrases that name a license, and the label of each.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Opening words of standard notices, and the label of each.
+#: Sentences of standard notices, and the label of each.
 NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
-    "licensed under the apache license version 2 0": "apache",
-    "you may not use this file except in compliance with the license": "apache",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "this work is licensed under the gnu general public license version 3": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by": "cc",
-    "licensed under a creative commons attribution": "cc",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software": "mit",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "Licensed under the Apache License, Version 2.0": "apache",
+    "you may not use this file except in compliance with the License": "apache",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS basis, "
+    "without warranties or conditions of any kind, either express or implied": "apache",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of "
+    "merchantability or fitness for a particular purpose. See the GNU General Public License for more details": "gpl",
+    "This work is licensed under the GNU General Public License version 3": "gpl",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer": "bsd",
+    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+    "This is free and unencumbered software released into the public domain": "unlicense",
+    "Licensed under CC BY": "cc",
+    "Licensed under a Creative Commons Attribution": "cc",
 }
 #: Words of a k-gram.
 GRAM = 2
@@ -40,7 +50,7 @@ GRAM = 2
 TELLING_LETTERS = 5
 #: Diagonals that far apart can belong to one span.
 DRIFT = 3
-#: Share of a notice's telling k-grams that a span must match.
+#: Share of a notice's telling k-grams, and of its words in their order, that a span must match.
 MIN_COVERAGE = 0.7
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -81,11 +91,67 @@ def gram_hashes(text: bytes) -> np.ndarray:
     return total.view(np.int64)
 
 
+def words_of(text: bytes) -> list[bytes]:
+    return [word for word in _GAP.split(text.translate(_FOLD)) if word]
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """The byte at which each word of a text starts."""
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(text), MOST_BYTES):
+        first = max(0, at - 1)  # one byte more tells whether a word goes on from the last slice
+        inside = _IN_WORD[np.frombuffer(text[first : at + MOST_BYTES].translate(_FOLD), np.uint8)]
+        before = np.concatenate([[False], inside[:-1]])
+        found.append(np.flatnonzero((inside & ~before)[at - first :]) + at)
+    return np.concatenate(found)
+
+
+def words_in_order(notice: list[bytes], words: list[bytes]) -> int:
+    """How many words of a notice stand among ``words`` in the notice's order (their longest common subsequence).
+
+    Bit i of ``missing`` is cleared once a longer subsequence ends at the notice's word i.
+    """
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(notice):
+        places[word] = places.get(word, 0) | 1 << i
+    whole = missing = (1 << len(notice)) - 1
+    for word in words:
+        hit = missing & places.get(word, 0)
+        missing = ((missing + hit) | (missing - hit)) & whole
+    return len(notice) - missing.bit_count()
+
+
+def verified(texts: DataFrame, spans: DataFrame, notices: list[str]) -> DataFrame:
+    """Those ``spans`` whose words follow their notice, with the lower of both shares as ``coverage``.
+
+    ``texts`` has ``digest`` and ``text``; a span's ``low`` and ``high`` are its first and last diagonal.
+    """
+    known = [words_of(notice.encode()) for notice in notices]
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for digest, text, found in zip(*(batch[name].to_pylist() for name in ("digest", "text", "spans"))):
+                starts = np.append(word_starts(text), len(text))
+                for span in found:
+                    notice = known[span["notice"]]
+                    first, last = (min(max(0, at), len(starts) - 1) for at in (span["low"], span["high"] + len(notice)))
+                    share = words_in_order(notice, words_of(text[starts[first] : starts[last]])) / len(notice)
+                    if share >= MIN_COVERAGE:
+                        rows.append((digest, span["label"], span["start"], min(share, span["coverage"])))
+            yield pa.RecordBatch.from_pylist([dict(zip(out.names, row)) for row in rows], out)
+
+    out = pa.schema([("digest", pa.string()), ("label", pa.string()), ("start", pa.int64()), ("coverage", pa.float64())])
+    per_text = spans.groupBy("digest").agg(F.collect_list(F.struct("notice", "label", "start", "coverage", "low", "high")).alias("spans"))
+    own = texts.select("digest", F.col("text").cast("binary")).join(per_text, "digest")
+    return own.mapInArrow(run, "digest string, label string, start long, coverage double")
+
+
 def notice_grams(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """``(gram, notice, position, grams, phrase, label)``: a table as long as the notices themselves."""
     rows = []
     for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
-        words, phrase = text.split(), number < len(phrases)
+        words, phrase = words_of(text.encode()), number < len(phrases)
         grams = gram_hashes(text.encode()).tolist()
         telling = [i for i in range(len(grams)) if phrase or max(map(len, words[i : i + GRAM])) >= TELLING_LETTERS]
         rows += [(grams[i], number, i, len(telling), phrase, label) for i in telling]
@@ -100,7 +166,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     ``last_word`` (the smallest and largest start of those, null without
     any), ``base_labels`` and ``labels`` (distinct, sorted, comma-joined;
     the second also holds the notices found) and ``score``, the best
-    coverage of any span.  A null text counts as empty.  Equal texts are
+    coverage of any span: the lower of the shares of its notice's k-grams and words that it holds.  A null text counts as empty.  Equal texts are
     judged once, so repeated rows and ids do no harm.
     """
 
@@ -126,10 +192,11 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT).cast("int"), F.lit(0))
     merged = (
         diagonals.where("not phrase").withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
-        .groupBy("digest", "notice", "label", "grams", "span").agg(F.collect_set("positions").alias("positions"), F.min("first").alias("start"))
+        .groupBy("digest", "notice", "label", "grams", "span").agg(F.collect_set("positions").alias("positions"), F.min("first").alias("start"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
     )
     coverage = F.size(F.array_distinct(F.flatten("positions"))) / F.col("grams")
-    notice_spans = merged.select("digest", F.lit(False).alias("phrase"), "label", "start", coverage.alias("coverage")).where(F.col("coverage") >= MIN_COVERAGE)
+    likely = merged.select("digest", "notice", "label", "start", "low", "high", coverage.alias("coverage")).where(F.col("coverage") >= MIN_COVERAGE)
+    notice_spans = verified(texts, likely, [*phrases, *notices]).select("digest", F.lit(False).alias("phrase"), "label", "start", "coverage")
     found = phrase_spans.union(notice_spans).groupBy("digest").agg(
         F.count_if("phrase").alias("n_base"),
         F.min(F.when(F.col("phrase"), F.col("start"))).alias("first_word"),

@@ -182,6 +182,29 @@ def test_licenses(spark):
     assert got[10].labels == ""  # one part of a notice, many times over
 
 
+def test_words_in_order_equal_trying_all_choices():
+    rng = random.Random(3)
+    for _ in range(300):
+        notice, words = (rng.choices([b"a", b"b", b"c", b"d"], k=rng.randint(1, 7)) for _ in range(2))
+        found = {choice for n in range(len(words) + 1) for choice in itertools.combinations(words, n)}
+        best = max(n for n in range(len(notice) + 1) if any(choice in found for choice in itertools.combinations(notice, n)))
+        assert licenses.words_in_order(notice, words) == best
+
+
+def test_notices_must_follow_word_by_word(spark, monkeypatch):
+    isc = "Permission to use, copy, modify and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    texts = ["x " * 3000 + isc, isc, None, "this software for any purpose"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan(df).collect()} == {0: "isc", 1: "isc", 2: "", 3: ""}
+    known = licenses.words_of(isc.encode())
+    spans = [("t", 0, "isc", 2, 1.0, 2, 2), ("t", 0, "isc", 0, 1.0, 60, 60), ("gone", 0, "isc", 0, 1.0, 0, 0)]
+    spans = spark.createDataFrame(spans, "digest string, notice int, label string, start long, coverage double, low long, high long")
+    text = spark.createDataFrame([("t", "two words " + isc + " and so on" * 40)], "digest string, text string")
+    assert [tuple(r) for r in licenses.verified(text, spans, [isc]).collect()] == [("t", "isc", 2, 1.0)]
+    monkeypatch.setattr(licenses, "MOST_BYTES", 7)
+    assert [isc.encode()[at:].lower().startswith(word) for at, word in zip(licenses.word_starts(isc.encode()), known, strict=True)] == [True] * len(known)
+
+
 def test_transcripts(spark):
     # Invented chat turns.
     talk = "User: How are you?\n\nAssistant: Fine.\nAnd you?\n\nUser: Well.\n\nAssistant: Good to hear."
