@@ -143,6 +143,7 @@ def verified(texts: DataFrame, spans: DataFrame, notices: list[str]) -> DataFram
 
     out = pa.schema([("digest", pa.string()), ("label", pa.string()), ("start", pa.int64()), ("coverage", pa.float64())])
     per_text = spans.groupBy("digest").agg(F.collect_list(F.struct("notice", "label", "start", "coverage", "low", "high")).alias("spans"))
+    per_text = stored(per_text, "license-candidates")  # of known size, so that Spark moves the texts only if it can't broadcast the spans
     own = texts.select("digest", F.col("text").cast("binary")).join(per_text, "digest")
     return own.mapInArrow(run, "digest string, label string, start long, coverage double")
 
@@ -187,6 +188,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     diagonals = votes.groupBy("digest", "notice", "phrase", "label", "grams", "diagonal").agg(
         F.array_sort(F.collect_set("position")).alias("positions"), F.min("at").alias("first")
     )
+    diagonals = stored(diagonals, "license-diagonals")
     phrase_spans = diagonals.where("phrase and size(positions) = grams").select("digest", "phrase", "label", F.col("diagonal").alias("start"), F.lit(1.0).alias("coverage"))
     along = Window.partitionBy("digest", "notice").orderBy("diagonal")
     apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT).cast("int"), F.lit(0))
