@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
+from freshet.functions import html
 from freshet.operators import pages as P
 
 AS_OF = dt.date(2026, 7, 10)
@@ -92,3 +95,12 @@ def test_rank_sublinks(spark):
         (1, "https://s.example/data/2023/table.html", 3),
         (2, "https://s.example/2021/notes", 1),
     ]
+
+
+def test_large_pages_are_parsed_in_small_slices():
+    bodies = ["x" * 400_000, None, *["<p>y"] * 3, *["z" * 400_000] * 8]  # made up for the test
+    batch = pa.RecordBatch.from_arrays([pa.array(bodies)], ["body"])
+    slices = [part["body"].to_pylist() for part in html.page_slices(batch)]
+    assert [body for part in slices for body in part] == bodies
+    assert all(sum(len(b or "") for b in part[:-1]) <= html.SLICE_BYTES for part in slices) and len(slices) == 4
+    assert [part.num_rows for part in html.page_slices(batch.slice(0, 0))] == [0]
