@@ -66,6 +66,18 @@ def test_unnamed_boilerplate_goes_and_copies_stay(spark):
     assert found == own | {100 + i: own[0] for i in range(20)}
 
 
+def test_texts_do_not_depend_on_how_a_host_is_grouped(spark):
+    # Three pages share a notice and two share another one; groups of a few bytes hold one page each.
+    rng = random.Random(4)
+    own = {i: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for i in range(12)}
+    notice, pair = "<div>All rights reserved by the owner</div>", "Only two pages have this sentence in common"
+    rows = [(i, "http://shop.example/", f"<p>{text}</p>" + notice * (i < 3) + f"<div>{pair}</div>" * (i in (5, 6))) for i, text in own.items()]
+    pages = spark.createDataFrame([*rows, *rows[5:7]], "page_id long, url string, html string")
+    expected = sorted((i, own[i] + f"\n\n{pair}" * (i in (5, 6))) for i in [*own, 5, 6])
+    for group_bytes in (1, 500, main_text.GROUP_BYTES):
+        assert sorted((r.page_id, r.text) for r in main_text.main_texts(pages, group_bytes).collect()) == expected
+
+
 def test_whole_table_keeps_each_article(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     found = texts(main_text.page_main_texts(spark, odd))
