@@ -28,7 +28,9 @@ MODEL = "piece_bpe_32k.model"
 #: Characters whose distinct words are encoded together.
 SLICE_CHARS = 1 << 21
 #: Words whose ids a worker keeps for its next texts, as new and as many again from before.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
+#: Rows that are decoded at once.
+DECODED_ROWS = 1_000
 #: Pairs of pieces whose merging a worker remembers.
 KNOWN_PAIRS = 500_000
 #: No piece joins a newline, or a blank that follows a word, with what stands before it.
@@ -171,8 +173,10 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     def run(batches):
         pieces = load_pieces(model)
         for batch in batches:
-            texts = (None if (ids := cell.as_py()) is None else pieces.decode(ids) for cell in batch["ids"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                texts = (pieces.decode(cell.values.to_numpy().tolist()) if cell.is_valid else None for cell in part["ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return kept.mapInArrow(run, f"{schema}, decoded string")
 
