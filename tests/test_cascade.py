@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from freshet import jobs
 from freshet.operators import cascade as C
 from freshet.operators import explain as X
 
@@ -107,3 +108,24 @@ def test_entity_fallback_rules(spark):
     assert got[6] == ("https://fb-hit.example/", "2023-03-03", 2, "1,2", None, "no_primary")
     assert got[7] == ("https://fb-hit.example/", "2023-03-03", 2, "1,2", None, "fallback_hit")
     assert ents.count() == C.entity_fallback(ents, results).count()
+
+
+def test_the_worklist_reads_the_graph_once(spark, tmp_path, monkeypatch):
+    responses, agents, cells = _inputs(spark)
+    urls = {"a": "https://b.example/miss", "b": "https://b.example/nothing", "c": "https://b.example/nothing", "d": REPO}
+    tables = {
+        "graph_edges": spark.createDataFrame([(p, "sourceDataUrl", "n/" + p) for p in urls], "subject_id string, predicate string, object_id string"),
+        "graph_nodes": spark.createDataFrame([("n/" + p, url) for p, url in urls.items()], "subject_id string, value string"),
+        "responses": responses, "agent_answers": agents, "file_cells": cells,
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    reads, graph_sources = [], jobs._graph_sources
+
+    def counted(*args):
+        reads.append(args)
+        return graph_sources(*args)
+
+    monkeypatch.setattr(jobs, "_graph_sources", counted)
+    assert [tuple(r) for r in jobs.agent_worklist(spark, str(tmp_path)).collect()] == [("https://b.example/nothing", 2)]
+    assert len(reads) == 1
