@@ -56,3 +56,13 @@ def test_cap_distinct_values(spark):
     vals = spark.createDataFrame([("f", str(v)) for v in range(10)] + [("g", "a")], "file_id string, value string")
     got = sorted((r["file_id"], r["value"], r["rank"]) for r in PE.cap_distinct_values(vals, 3).collect())
     assert got == [("f", "7", 3), ("f", "8", 2), ("f", "9", 1), ("g", "a", 1)]
+
+
+def test_only_distinct_values_are_read_as_periods(spark):
+    cells = _cells(spark)
+    layouts = PE.detect_period_layout(PE.header_stats(cells))
+    latest = PE.latest_period(PE.period_values(cells, layouts))
+    assert {r["file_id"]: r["latest"] for r in latest.collect()} == {"single": "2021-07", "split": "2023-10", "proj": "2100"}
+    # A filter that reads periods would run on every cell, below the step that drops repeated values.
+    filters = [line for line in latest._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("fy(" in line for line in filters)
